@@ -485,6 +485,64 @@ def author_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, setting string, val_accuracy double, best boolean")
 
 
+HOLDOUT_SEED = 30
+
+
+def fit_scoring_pipeline(spark: SparkSession, folder: str):
+    """The deployable pipeline: raw f1..f10 to the label index, trained on 70% of the pages."""
+    prep = prepare(spark, folder, (0.7, 0.3), HOLDOUT_SEED, purpose="holdout")
+    model = mo.fit_pipeline(rebalanced_train(prep), MEASURES, mo.random_forest(LABEL, 10, 10))
+    return prep, model
+
+
+def save_scoring_model(model, labels: list[str], model_dir: str) -> None:
+    """Save the pipeline and, beside it, the label index used to decode and check labels."""
+    from vellum.sources.models import label_index_save, pipeline_save
+
+    pipeline_save(model, f"{model_dir}/pipeline")
+    label_index_save(fe.label_indexer_model(labels, "author", LABEL), f"{model_dir}/label_index")
+
+
+def author_model_training(spark: SparkSession, folder: str, model_dir: str | None = None, shards_dir: str | None = None) -> DataFrame:
+    """Train and save the scoring pipeline; write the 30% holdout as four CSV shards.
+
+    Returns each shard's rows and the saved (reloaded) pipeline's accuracy on it.
+    """
+    from vellum.sources.files import csv_sink_sharded
+    from vellum.sources.models import pipeline_load
+
+    model_dir = model_dir or fresh_dir(spark, "scribe_model")
+    shards_dir = shards_dir or fresh_dir(spark, "holdout_shards")
+    prep, model = fit_scoring_pipeline(spark, folder)
+    save_scoring_model(model, prep.labels, model_dir)
+    holdout = sa.split_batches(prep.test(), KEY, 4)
+    csv_sink_sharded(holdout.select(*MEASURES, F.col(LABEL).alias("author_num"), "shard"), shards_dir, "shard")
+    reloaded = pipeline_load(f"{model_dir}/pipeline")
+    scored = reloaded.transform(holdout)
+    out = scored.groupBy("shard").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg((F.col("prediction") == F.col(LABEL)).cast("double")).alias("accuracy")
+    )
+    result = out.select(F.col("shard").cast("int"), "rows", "accuracy").collect()
+    prep.rows.unpersist()
+    return spark.createDataFrame(result, "shard int, rows bigint, accuracy double")
+
+
+def author_model_save_load(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Save the pipeline twice to one path (overwrite), reload it, and compare predictions."""
+    from vellum.sources.models import pipeline_load, pipeline_save
+
+    model_dir = model_dir or fresh_dir(spark, "scribe_model")
+    prep, model = fit_scoring_pipeline(spark, folder)
+    pipeline_save(model, model_dir)
+    pipeline_save(model, model_dir)
+    reloaded = pipeline_load(model_dir)
+    first = model.transform(prep.rows).select(KEY, "side", "prediction")
+    # the reloaded copy binds columns by name, so give it the columns in another order
+    shuffled = prep.rows.select(KEY, *reversed(MEASURES))
+    second = reloaded.transform(shuffled).select(KEY, F.col("prediction").alias("reloaded_prediction"))
+    return first.join(second, KEY)
+
+
 def author_kmeans_clusters(spark: SparkSession, folder: str, k: int = 12, seed: int = 1) -> DataFrame:
     rows, _ = indexed_pages(spark, folder)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -498,3 +556,51 @@ def cluster_rows(rows: DataFrame, cols: list[str], k: int = 12, seed: int = 1) -
         return rows.withColumn("cluster", F.lit(0))
     model = mo.fit_kmeans(rows, cols, min(k, distinct), seed)
     return model.transform(rows).drop("features").withColumn("cluster", F.col("cluster").cast("int"))
+
+
+# ------------------------------------------------------- similarity graph
+
+
+def page_knn_full_features(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
+    """Exact k nearest other pages over all ten measures (ties to the smaller sample_id)."""
+    from vellum.operators.neighbours import knn
+
+    rows, _ = indexed_pages(spark, folder)
+    return knn(rows, KEY, MEASURES, k)
+
+
+def page_knn_approx(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
+    """Approximate k nearest pages: each page stops at its first grid probe that yields k
+    candidates, skipping the rounds that would prove exactness. Distances are exact."""
+    from vellum.operators.neighbours import knn
+
+    rows, _ = indexed_pages(spark, folder)
+    return knn(rows, KEY, MEASURES, k, exact=False)
+
+
+def page_similarity_graph(spark: SparkSession, folder: str, k: int = 2, output: str | None = None) -> DataFrame:
+    """Principal-axis coordinates of the cleaned pages, each page linked to its k nearest
+    pages in that plane; nodes (with a 0-based index), edges and triplets are exported as CSV."""
+    from vellum.functions.order_stats import with_row_index
+    from vellum.operators.neighbours import knn
+    from vellum.sources.files import csv_sink, csv_sink_indexed
+
+    output = output or fresh_dir(spark, "page_similarity_graph")
+    rows, _ = indexed_pages(spark, folder)
+    coords = fe.embed_2d(rows, MEASURES).select(KEY, "x", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = with_row_index(coords, KEY, "index")
+    csv_sink_indexed(nodes.select("index", KEY, "x", "y"), f"{output}/nodes")
+    edges = knn(coords, KEY, ["x", "y"], k).select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    csv_sink(edges, f"{output}/edges")
+    triplets = (
+        edges.join(coords.select(F.col(KEY).alias("src"), F.col("x").alias("src_x"), F.col("y").alias("src_y")), "src")
+        .join(coords.select(F.col(KEY).alias("dst"), F.col("x").alias("dst_x"), F.col("y").alias("dst_y")), "dst")
+        .select("src", "src_x", "src_y", "dst", "dst_x", "dst_y")
+    )
+    csv_sink(triplets, f"{output}/triplets")
+    return spark.read.parquet(_write_parquet(triplets, f"{output}/triplets_table"))
+
+
+def _write_parquet(df: DataFrame, path: str) -> str:
+    df.write.mode("overwrite").parquet(path)
+    return path

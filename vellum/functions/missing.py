@@ -28,3 +28,8 @@ def clean_label(c: Column | str) -> Column:
     """Label as compared by the jobs: trimmed of blanks and lower-cased."""
     c = F.col(c) if isinstance(c, str) else c
     return F.lower(F.trim(c))
+
+
+def number_sql(c: str) -> str:
+    """DuckDB test that ``c`` is neither NULL nor any NaN bit pattern (for reference SQL)."""
+    return f"({c} IS NOT NULL AND NOT isnan({c}) AND lower({c}::VARCHAR) NOT LIKE '%nan%')"

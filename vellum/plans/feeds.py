@@ -132,3 +132,65 @@ def salary_compact_export(spark: SparkSession, folder: str, output: str | None =
     totals = salary_totals(spark, parse_salary_lines(read_table(spark, folder, "salary_feed")))
     csv_sink_compact(totals, output, "|")
     return csv_scan(spark, output, "name string, total_salary bigint", header=False, sep="|")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables that state what several jobs return.
+
+TABLE_SHAPES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, (SELECT count(*) FROM (DESCRIBE {t}))::INTEGER AS columns FROM {t}"
+    for t in RAW_TABLES
+)
+
+ACTION_VALIDATION_SQL = """WITH f AS (
+  SELECT *, (time IS NULL OR customer IS NULL OR action IS NULL OR trim(customer) = '' OR trim(action) = ''
+             OR length(customer) > 64) AS bad FROM action_log),
+g AS (SELECT time, customer, action, device, source_file, bad, count(*) AS n FROM f GROUP BY ALL)
+SELECT source_file, sum(n)::BIGINT AS rows, sum(CASE WHEN bad THEN n ELSE 0 END)::BIGINT AS invalid_rows,
+  sum(n - 1)::BIGINT AS repeated_rows FROM g GROUP BY source_file"""
+
+_SALARY_PARSED_SQL = """parsed AS (
+  SELECT CASE WHEN p[1] <> '' THEN p[1] END AS name,
+    CASE WHEN len(p) >= 2 AND regexp_full_match(p[2], '-?[0-9]+')
+              AND TRY_CAST(p[2] AS BIGINT) BETWEEN -2147483648 AND 2147483647
+         THEN TRY_CAST(p[2] AS INTEGER) END AS salary
+  FROM (SELECT string_split(line, ';') AS p FROM salary_feed WHERE NOT regexp_full_match(line, '[ \\t\\r\\n]*')))"""
+
+SALARY_TOTALS_REFERENCE_SQL = f"WITH {_SALARY_PARSED_SQL} SELECT name, sum(salary)::BIGINT AS total_salary FROM parsed GROUP BY name"
+
+SALARY_QUARANTINE_SQL = """SELECT file_name, line, reason FROM (
+  SELECT file_name, line, string_split(line, ';') AS p,
+    CASE WHEN regexp_full_match(line, '[ \\t\\r\\n]*') THEN 'empty'
+         WHEN NOT contains(line, ';') THEN 'no_separator'
+         WHEN len(string_split(line, ';')) > 2 THEN 'extra_field'
+         WHEN trim(string_split(line, ';')[1]) = '' THEN 'no_name'
+         WHEN NOT coalesce(regexp_full_match(string_split(line, ';')[2], '-?[0-9]+')
+                  AND TRY_CAST(string_split(line, ';')[2] AS BIGINT) BETWEEN -2147483648 AND 2147483647, false) THEN 'bad_salary'
+    END AS reason FROM salary_feed) WHERE reason IS NOT NULL"""
+
+
+def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, kind in columns:
+        nan = f"count(*) FILTER (WHERE isnan({name}))" if kind == "double" else "NULL::BIGINT"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS data_type, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {name} IS NULL) AS n_null, {nan} AS n_nan, count(DISTINCT {name}) AS n_distinct FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+_PROFILE_COLUMNS = {
+    "page_samples": [("sample_id", "bigint")] + [(f"f{i}", "double") for i in range(1, 11)] + [("author", "string")],
+    "incoming_pages": [("file_name", "string")] + [(f"f{i}", "double") for i in range(1, 11)] + [("author", "string")],
+    "screenings": [("screening_id", "bigint"), ("pregnancies", "int"), ("glucose", "int"), ("blood_pressure", "int"),
+                   ("skin_thickness", "int"), ("insulin", "int"), ("bmi", "double"), ("pedigree", "double"), ("age", "int"),
+                   ("outcome", "int")],
+    "action_log": [("time", "timestamp"), ("customer", "string"), ("action", "string"), ("device", "string"), ("source_file", "string")],
+    "salary_feed": [("file_name", "string"), ("line", "string")],
+    "graph_nodes": [("node_id", "bigint"), ("x", "double"), ("y", "double")],
+    "node_links": [("src", "bigint"), ("dst", "bigint")],
+    "node_classes": [("node_id", "bigint"), ("author_num", "double")],
+}
+
+PROFILE_REPORT_SQL = " UNION ALL ".join(_profile_sql(t, cols) for t, cols in _PROFILE_COLUMNS.items())

@@ -249,3 +249,91 @@ def graph_feature_classifier(spark: SparkSession, folder: str, store: str | None
     joined.unpersist()
     rows = [(f, imp, n_test, acc) for f, imp in mo.feature_importances(model, feats)]
     return spark.createDataFrame(rows, "feature string, importance double, test_rows bigint, accuracy double")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables that state what several jobs return.
+
+_GRAPH_SQL = """v AS (SELECT node_id AS id FROM graph_nodes),
+e AS (SELECT DISTINCT src, dst FROM node_links
+      WHERE src <> dst AND src IN (SELECT id FROM v) AND dst IN (SELECT id FROM v)),
+u AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM e),
+nb AS (SELECT a AS p, b AS q FROM u UNION ALL SELECT b, a FROM u)"""
+
+COORDINATE_TRUNCATION_SQL = """SELECT node_id,
+  CASE WHEN isnan(x) OR abs(x) >= 2147483648 THEN NULL ELSE trunc(x)::INTEGER END AS x_int,
+  CASE WHEN isnan(y) OR abs(y) >= 2147483648 THEN NULL ELSE trunc(y)::INTEGER END AS y_int FROM graph_nodes"""
+
+ROW_IDS_SQL = "SELECT node_id, row_number() OVER (ORDER BY node_id) - 1 AS row_index FROM graph_nodes"
+
+LABEL_JOIN_SQL = "SELECT n.node_id, n.x, n.y, c.author_num FROM graph_nodes n JOIN node_classes c USING (node_id)"
+
+EDGE_TRIPLETS_SQL = """SELECT l.src, a.x AS src_x, a.y AS src_y, l.dst, b.x AS dst_x, b.y AS dst_y
+FROM node_links l JOIN graph_nodes a ON a.node_id = l.src JOIN graph_nodes b ON b.node_id = l.dst"""
+
+_KNN_EDGES_SQL = """pts AS (SELECT node_id, x, y FROM graph_nodes WHERE x IS NOT NULL AND NOT isnan(x) AND y IS NOT NULL AND NOT isnan(y)),
+d AS (SELECT a.node_id AS src, b.node_id AS dst, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance
+      FROM pts a JOIN pts b ON a.node_id <> b.node_id),
+knn AS (SELECT src, dst FROM (SELECT *, row_number() OVER (PARTITION BY src ORDER BY distance, dst) AS rn FROM d) WHERE rn <= 2)"""
+
+KNN_GRAPH_SQL = f"WITH {_KNN_EDGES_SQL} SELECT src, dst FROM knn"
+
+LINK_MERGE_SQL = f"""WITH {_KNN_EDGES_SQL}, old AS (SELECT DISTINCT src, dst FROM node_links)
+SELECT src, dst, 'link' AS rel_type, 'existing' AS origin FROM old
+UNION ALL
+SELECT src, dst, 'link', 'added' FROM knn WHERE (src, dst) NOT IN (SELECT (src, dst) FROM old)"""
+
+SAME_CLUSTER_LINKS_SQL = """SELECT cluster, count(*) AS nodes, count(*) * count(*) AS links, count(*) * (count(*) - 1) AS links_no_self
+FROM (SELECT DISTINCT node_id, author_num AS cluster FROM node_classes WHERE author_num IS NOT NULL) GROUP BY cluster"""
+
+STORE_ROUNDTRIP_SQL = "SELECT node_id, x, y FROM graph_nodes"
+
+INDEXED_EXPORT_SQL = """WITH idx AS (SELECT node_id, row_number() OVER (ORDER BY node_id) - 1 AS i FROM graph_nodes),
+l AS (SELECT DISTINCT src, dst FROM node_links WHERE src <> dst),
+p AS (SELECT a.i AS src_index, b.i AS dst_index FROM l JOIN idx a ON a.node_id = l.src JOIN idx b ON b.node_id = l.dst)
+SELECT row_number() OVER (ORDER BY src_index, dst_index) - 1 AS index, src_index, dst_index FROM p"""
+
+TRIANGLES_SQL = f"""WITH {_GRAPH_SQL},
+t AS (SELECT e1.a AS x, e1.b AS y, e2.b AS z FROM u e1 JOIN u e2 ON e1.a = e2.a AND e1.b < e2.b
+      JOIN u e3 ON e3.a = e1.b AND e3.b = e2.b),
+c AS (SELECT id, count(*) AS n FROM (SELECT x AS id FROM t UNION ALL SELECT y FROM t UNION ALL SELECT z FROM t) GROUP BY id)
+SELECT v.id AS node_id, coalesce(c.n, 0) AS triangles FROM v LEFT JOIN c USING (id)"""
+
+
+def _pagerank_sql(rounds: int = 20) -> str:
+    steps = [
+        f"r{i} AS MATERIALIZED (SELECT v.id, 0.15 + coalesce(s.s, 0) AS rank FROM v LEFT JOIN "
+        f"(SELECT w.dst AS id, sum(r.rank * w.w) AS s FROM w JOIN r{i - 1} r ON r.id = w.src GROUP BY w.dst) s USING (id))"
+        for i in range(1, rounds + 1)
+    ]
+    return (
+        f"WITH {_GRAPH_SQL}, w AS (SELECT src, dst, 0.85 / count(*) OVER (PARTITION BY src) AS w FROM e), "
+        "r0 AS (SELECT id, 0.15 AS rank FROM v), "
+        + ", ".join(steps)
+        + f" SELECT id AS node_id, rank AS pagerank FROM r{rounds}"
+    )
+
+
+PAGERANK_SQL = _pagerank_sql()
+
+COMPONENTS_SQL = f"""WITH RECURSIVE {_GRAPH_SQL},
+reach(id, r) AS (SELECT id, id FROM v UNION SELECT reach.id, nb.q FROM reach JOIN nb ON nb.p = reach.r),
+comp AS (SELECT id, min(r) AS component FROM reach GROUP BY id)
+SELECT id AS node_id, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp"""
+
+
+def _communities_sql(rounds: int = 10) -> str:
+    steps = [
+        f"l{i} AS MATERIALIZED (SELECT u AS id, label FROM (SELECT u, label, row_number() OVER (PARTITION BY u ORDER BY n DESC, label) AS rn "
+        f"FROM (SELECT vv.u, l.label, count(*) AS n FROM voters vv JOIN l{i - 1} l ON l.id = vv.q GROUP BY vv.u, l.label)) WHERE rn = 1)"
+        for i in range(1, rounds + 1)
+    ]
+    return (
+        f"WITH {_GRAPH_SQL}, voters AS (SELECT p AS u, q FROM nb UNION ALL SELECT id, id FROM v), "
+        "l0 AS (SELECT id, id AS label FROM v), "
+        + ", ".join(steps)
+        + f" SELECT id AS node_id, label AS community, count(*) OVER (PARTITION BY label) AS community_size FROM l{rounds}"
+    )
+
+
+COMMUNITIES_SQL = _communities_sql()

@@ -168,3 +168,66 @@ def screening_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         s = mo.score(model, rows, prob_of="positive").select(F.lit(name).alias("model"), "side", LABEL, "probability")
         scored = s if scored is None else scored.unionByName(s)
     return ev.roc_auc(scored, LABEL, "probability", ("model", "side")).select("model", "side", "rows", "auc")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables that state what several jobs return.
+
+_DISTINCT_SQL = "d AS (SELECT DISTINCT ON (screening_id) * FROM screenings)"
+_MISSING_SQL = (
+    "m AS (SELECT screening_id, pregnancies::DOUBLE AS pregnancies, "
+    + ", ".join(f"CASE WHEN {c} = 0 THEN NULL ELSE {c}::DOUBLE END AS {c}" for c in SENTINEL_COLS)
+    + ", pedigree::DOUBLE AS pedigree, age::DOUBLE AS age, outcome FROM d)"
+)
+_MEANS_SQL = "means AS (SELECT " + ", ".join(f"avg({c}) AS {c}" for c in MEASURES) + " FROM m)"
+_IMPUTED_SQL = (
+    f"{_DISTINCT_SQL}, {_MISSING_SQL}, {_MEANS_SQL}, imputed AS (SELECT m.screening_id, "
+    + ", ".join(f"coalesce(m.{c}, means.{c}) AS {c}" for c in MEASURES)
+    + ", m.outcome FROM m, means)"
+)
+
+ZERO_TO_MISSING_SQL = (
+    "SELECT screening_id, pregnancies, "
+    + ", ".join(f"CASE WHEN {c} = 0 THEN NULL ELSE {c}::DOUBLE END AS {c}" for c in SENTINEL_COLS)
+    + ", pedigree, age, outcome FROM screenings"
+)
+
+MEAN_IMPUTE_SQL = f"WITH {_IMPUTED_SQL} SELECT * FROM imputed"
+
+FEATURE_SCALING_SQL = (
+    f"WITH {_IMPUTED_SQL} SELECT screening_id, "
+    + ", ".join(f"CASE WHEN sd.{c} > 0 THEN i.{c} / sd.{c} ELSE 0.0 END AS {c}" for c in MEASURES)
+    + ", outcome FROM imputed i, (SELECT "
+    + ", ".join(f"stddev_samp({c}) AS {c}" for c in MEASURES)
+    + " FROM imputed) sd"
+)
+
+CLASS_RATIO_SQL = f"""WITH {_DISTINCT_SQL}
+SELECT count(*) AS total, count(*) FILTER (WHERE outcome = 1) AS positives,
+  count(*) - count(*) FILTER (WHERE outcome = 1) AS negatives,
+  100.0 * count(*) FILTER (WHERE outcome = 1) / count(*) AS percent_positive,
+  (count(*) - count(*) FILTER (WHERE outcome = 1))::DOUBLE / count(*) AS ratio FROM d"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {_DISTINCT_SQL}, r AS (SELECT count(*) FILTER (WHERE outcome <> 1 OR outcome IS NULL)::DOUBLE / count(*) AS ratio FROM d)
+SELECT screening_id, outcome, CASE WHEN outcome = 1 THEN r.ratio ELSE 1 - r.ratio END AS class_weight FROM d, r"""
+
+FEATURE_AUC_SQL = (
+    f"WITH {_DISTINCT_SQL}, {_MISSING_SQL}, long AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS value, outcome FROM m WHERE {c} IS NOT NULL" for c in MEASURES)
+    + """), ranked AS (
+  SELECT feature, outcome, rank() OVER (PARTITION BY feature ORDER BY value)
+         + (count(*) OVER (PARTITION BY feature, value) - 1) / 2.0 AS mid FROM long)
+SELECT feature, count(*) AS rows, count(*) FILTER (WHERE outcome = 1) AS positives,
+  CASE WHEN count(*) FILTER (WHERE outcome = 1) > 0 AND count(*) FILTER (WHERE outcome <> 1) > 0 THEN
+    (sum(mid) FILTER (WHERE outcome = 1) - count(*) FILTER (WHERE outcome = 1) * (count(*) FILTER (WHERE outcome = 1) + 1) / 2.0)
+    / (count(*) FILTER (WHERE outcome = 1) * count(*) FILTER (WHERE outcome <> 1)) END AS auc
+FROM ranked GROUP BY feature"""
+)
+
+NAIVE_BAYES_SQL = (
+    f"WITH {_IMPUTED_SQL}, c AS (SELECT outcome, count(*) AS n_c, "
+    + ", ".join(f"sum({c}) AS {c}" for c in MEASURES)
+    + " FROM imputed GROUP BY outcome), tot AS (SELECT sum(n_c) AS n, count(*) AS k FROM c), long AS ("
+    + " UNION ALL ".join(f"SELECT outcome, '{c}' AS feature, {c} AS s, " + " + ".join(MEASURES) + " AS s_all, n_c FROM c" for c in MEASURES)
+    + ") SELECT outcome, feature, ln((s + 1) / (s_all + 8)) AS log_weight, ln((n_c + 1.0) / (tot.n + tot.k)) AS log_prior FROM long, tot"
+)

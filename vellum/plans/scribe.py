@@ -21,7 +21,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.functions.missing import all_numbers, clean_label, is_number
+from vellum.functions.draws import uniform_sql
+from vellum.functions.missing import all_numbers, clean_label, is_number, number_sql
 from vellum.operators import evaluation as ev
 from vellum.operators import features as fe
 from vellum.operators import models as mo
@@ -604,3 +605,133 @@ def page_similarity_graph(spark: SparkSession, folder: str, k: int = 2, output:
 def _write_parquet(df: DataFrame, path: str) -> str:
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their names)
+# that state what several of the jobs above return; tests compare both.
+
+
+_ALL_MEASURES_SQL = " AND ".join(number_sql(c) for c in MEASURES)
+_MEASURE_LIST_SQL = ", ".join(MEASURES)
+
+CLEANED_PAGES_SQL = f"""cleaned AS (
+  SELECT DISTINCT ON (sample_id) sample_id, {_MEASURE_LIST_SQL}, lower(trim(author)) AS author
+  FROM page_samples
+  WHERE author IS NOT NULL AND trim(author) <> '' AND f2 < 350 AND {_ALL_MEASURES_SQL}
+),
+labels AS (
+  SELECT author, (row_number() OVER (ORDER BY count(*) DESC, author) - 1)::DOUBLE AS label_index
+  FROM cleaned GROUP BY author
+),
+indexed AS (SELECT c.*, l.label_index FROM cleaned c JOIN labels l USING (author))"""
+
+OUTLIER_FILTER_SQL = "SELECT * FROM page_samples WHERE f2 < 350"
+
+SCRIBE_FILTER_SQL = "SELECT * FROM page_samples WHERE lower(trim(author)) = 'calder'"
+
+LABEL_INDEX_SQL = f"WITH {CLEANED_PAGES_SQL} SELECT sample_id, author, label_index FROM indexed"
+
+FEATURE_VECTORS_SQL = f"""SELECT sample_id, [{_MEASURE_LIST_SQL}] AS features, author
+FROM (SELECT DISTINCT ON (sample_id) * FROM page_samples) t WHERE {_ALL_MEASURES_SQL}"""
+
+PREVIEW_SQL = "SELECT * FROM page_samples ORDER BY sample_id LIMIT 20"
+
+MISSING_COUNTS_SQL = " UNION ALL ".join(
+    [
+        "SELECT 'sample_id' AS column_name, count(*) FILTER (WHERE sample_id IS NULL) AS n_null, NULL::BIGINT AS n_nan FROM page_samples"
+    ]
+    + [
+        f"SELECT '{c}', count(*) FILTER (WHERE {c} IS NULL), count(*) FILTER (WHERE isnan({c})) FROM page_samples"
+        for c in MEASURES
+    ]
+    + ["SELECT 'author', count(*) FILTER (WHERE author IS NULL), NULL::BIGINT FROM page_samples"]
+)
+
+COLUMN_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev,
+  min({c}) AS min, max({c}) AS max FROM (SELECT {c} FROM page_samples WHERE NOT isnan({c}))"""
+    for c in MEASURES
+)
+
+FEATURE_CORRELATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) AS n,
+  CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+       THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS r
+FROM (SELECT {a} AS x, {b} AS y FROM page_samples
+      WHERE {a} IS NOT NULL AND NOT isnan({a}) AND {b} IS NOT NULL AND NOT isnan({b}))"""
+    for a in MEASURES
+    for b in MEASURES
+)
+
+BOXPLOT_STATS_SQL = " UNION ALL ".join(
+    f"""SELECT column_name, n, q1, median, q3, iqr, lower, upper,
+  (SELECT count(*) FROM page_samples WHERE NOT isnan({c}) AND {c} < lower) AS n_below,
+  (SELECT count(*) FROM page_samples WHERE NOT isnan({c}) AND {c} > upper) AS n_above
+FROM (SELECT '{c}' AS column_name, count({c}) AS n, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median,
+        quantile_cont({c}, 0.75) AS q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+      FROM page_samples WHERE NOT isnan({c}))"""
+    for c in MEASURES
+)
+
+CLASS_COUNTS_SQL = f"""WITH {CLEANED_PAGES_SQL}
+SELECT 'raw' AS stage, author, NULL::INTEGER AS label_index, count(*) AS rows FROM page_samples GROUP BY author
+UNION ALL
+SELECT 'clean', author, label_index::INTEGER, count(*) FROM indexed GROUP BY author, label_index"""
+
+VARIANCE_SELECT_SQL = f"""WITH {CLEANED_PAGES_SQL} """ + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, var_samp({c}) AS variance, coalesce(var_samp({c}) > 0, false) AS kept FROM indexed" for c in MEASURES
+)
+
+_REBALANCE_RATE_SQL = (
+    "CASE label_index WHEN 0 THEN 0.24 WHEN 1 THEN 0.53 WHEN 2 THEN 1 WHEN 3 THEN 1 WHEN 4 THEN 2 WHEN 5 THEN 2 "
+    "WHEN 6 THEN 2 WHEN 7 THEN 3 WHEN 8 THEN 4 WHEN 9 THEN 8 WHEN 10 THEN 17 WHEN 11 THEN 170 ELSE 1 END"
+)
+
+UNDERSAMPLE_SQL = f"""WITH {CLEANED_PAGES_SQL}
+SELECT sample_id, label_index, {_MEASURE_LIST_SQL} FROM indexed
+WHERE label_index NOT IN (0, 1)
+   OR {uniform_sql('sample', REBALANCE_SEED, 'sample_id')} < CASE label_index WHEN 0 THEN 0.24 ELSE 0.53 END"""
+
+OVERSAMPLE_SQL = f"""WITH {CLEANED_PAGES_SQL},
+f AS (SELECT sample_id, label_index, CASE label_index WHEN 4 THEN 2 WHEN 5 THEN 2 WHEN 6 THEN 2 WHEN 7 THEN 3
+        WHEN 8 THEN 4 WHEN 9 THEN 8 WHEN 10 THEN 17 WHEN 11 THEN 170 ELSE 1 END AS k FROM indexed)
+SELECT sample_id, unnest(range(k))::INTEGER AS copy, label_index FROM f"""
+
+UNION_ALL_SQL = f"""SELECT 'page_samples' AS source, {_MEASURE_LIST_SQL}, author FROM page_samples
+UNION ALL SELECT 'incoming_pages', {_MEASURE_LIST_SQL}, author FROM incoming_pages"""
+
+
+def _rebalance_report_sql(rate_sql: str, extra_cte: str = "") -> str:
+    u = uniform_sql("rebalance", REBALANCE_SEED, "sample_id")
+    return f"""WITH {CLEANED_PAGES_SQL}{extra_cte},
+r AS (SELECT label_index, ({rate_sql})::DOUBLE AS rate, {u} AS u FROM indexed i),
+k AS (SELECT label_index, rate, (floor(rate) + CASE WHEN u < rate - floor(rate) THEN 1 ELSE 0 END) AS k FROM r)
+SELECT label_index, any_value(rate) AS rate, count(*) AS rows_before, sum(k)::BIGINT AS rows_after FROM k GROUP BY label_index"""
+
+
+REBALANCE_SQL = _rebalance_report_sql(_REBALANCE_RATE_SQL)
+
+REBALANCE_TO_TARGET_SQL = _rebalance_report_sql(
+    "least(5000.0 / (SELECT count(*) FROM indexed j WHERE j.label_index = i.label_index), 10.0)"
+)
+
+TRAIN_TEST_SPLIT_SQL = f"""WITH {CLEANED_PAGES_SQL}
+SELECT sample_id, CASE WHEN {uniform_sql('split', SPLIT_SEED, 'sample_id')} < 0.8 THEN 'train' ELSE 'test' END AS side FROM indexed"""
+
+SHARD_EXPORT_SQL = f"""WITH {CLEANED_PAGES_SQL}
+SELECT sample_id, floor({uniform_sql('shard', 11, 'sample_id')} * 4)::INTEGER AS shard FROM indexed"""
+
+CSV_ROUNDTRIP_SQL = "SELECT * FROM page_samples"
+
+
+def _knn_sql(table_cte: str, id_col: str, cols: list[str], k: int = 2) -> str:
+    dist = " + ".join(f"(a.{c} - b.{c}) * (a.{c} - b.{c})" for c in cols)
+    return f"""WITH {table_cte},
+d AS (SELECT a.{id_col} AS src, b.{id_col} AS dst, sqrt({dist}) AS distance
+      FROM pts a JOIN pts b ON a.{id_col} <> b.{id_col})
+SELECT src, dst, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY src ORDER BY distance, dst) AS rn FROM d) WHERE rn <= {k}"""
+
+
+KNN_FULL_FEATURES_SQL = _knn_sql(f"{CLEANED_PAGES_SQL}, pts AS (SELECT * FROM indexed)", "sample_id", MEASURES)

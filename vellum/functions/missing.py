@@ -33,3 +33,8 @@ def clean_label(c: Column | str) -> Column:
 def number_sql(c: str) -> str:
     """DuckDB test that ``c`` is neither NULL nor any NaN bit pattern (for reference SQL)."""
     return f"({c} IS NOT NULL AND NOT isnan({c}) AND lower({c}::VARCHAR) NOT LIKE '%nan%')"
+
+
+def nan_sql(c: str) -> str:
+    """DuckDB test that ``c`` holds NaN, whatever its bit pattern (for reference SQL)."""
+    return f"(lower({c}::VARCHAR) LIKE '%nan%')"

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from vellum.functions.missing import nan_sql
 from vellum.operators import profile as pr
 from vellum.session import fresh_dir, read_table
 from vellum.sources.files import csv_scan, csv_sink_compact
@@ -172,7 +173,7 @@ SALARY_QUARANTINE_SQL = """SELECT file_name, line, reason FROM (
 def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
     parts = []
     for name, kind in columns:
-        nan = f"count(*) FILTER (WHERE isnan({name}))" if kind == "double" else "NULL::BIGINT"
+        nan = f"count(*) FILTER (WHERE {nan_sql(name)})" if kind == "double" else "NULL::BIGINT"
         parts.append(
             f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS data_type, count(*) AS rows, "
             f"count(*) FILTER (WHERE {name} IS NULL) AS n_null, {nan} AS n_nan, count(DISTINCT {name}) AS n_distinct FROM {table}"

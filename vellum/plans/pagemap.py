@@ -261,8 +261,8 @@ u AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM e),
 nb AS (SELECT a AS p, b AS q FROM u UNION ALL SELECT b, a FROM u)"""
 
 COORDINATE_TRUNCATION_SQL = """SELECT node_id,
-  CASE WHEN isnan(x) OR abs(x) >= 2147483648 THEN NULL ELSE trunc(x)::INTEGER END AS x_int,
-  CASE WHEN isnan(y) OR abs(y) >= 2147483648 THEN NULL ELSE trunc(y)::INTEGER END AS y_int FROM graph_nodes"""
+  CASE WHEN lower(x::VARCHAR) LIKE '%nan%' OR abs(x) >= 2147483648 THEN NULL ELSE trunc(x)::INTEGER END AS x_int,
+  CASE WHEN lower(y::VARCHAR) LIKE '%nan%' OR abs(y) >= 2147483648 THEN NULL ELSE trunc(y)::INTEGER END AS y_int FROM graph_nodes"""
 
 ROW_IDS_SQL = "SELECT node_id, row_number() OVER (ORDER BY node_id) - 1 AS row_index FROM graph_nodes"
 
@@ -271,7 +271,7 @@ LABEL_JOIN_SQL = "SELECT n.node_id, n.x, n.y, c.author_num FROM graph_nodes n JO
 EDGE_TRIPLETS_SQL = """SELECT l.src, a.x AS src_x, a.y AS src_y, l.dst, b.x AS dst_x, b.y AS dst_y
 FROM node_links l JOIN graph_nodes a ON a.node_id = l.src JOIN graph_nodes b ON b.node_id = l.dst"""
 
-_KNN_EDGES_SQL = """pts AS (SELECT node_id, x, y FROM graph_nodes WHERE x IS NOT NULL AND NOT isnan(x) AND y IS NOT NULL AND NOT isnan(y)),
+_KNN_EDGES_SQL = """pts AS (SELECT node_id, x, y FROM graph_nodes WHERE x IS NOT NULL AND lower(x::VARCHAR) NOT LIKE '%nan%' AND y IS NOT NULL AND lower(y::VARCHAR) NOT LIKE '%nan%'),
 d AS (SELECT a.node_id AS src, b.node_id AS dst, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance
       FROM pts a JOIN pts b ON a.node_id <> b.node_id),
 knn AS (SELECT src, dst FROM (SELECT *, row_number() OVER (PARTITION BY src ORDER BY distance, dst) AS rn FROM d) WHERE rn <= 2)"""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.functions.draws import uniform_sql
-from vellum.functions.missing import all_numbers, clean_label, is_number, number_sql
+from vellum.functions.missing import all_numbers, clean_label, is_number, nan_sql, number_sql
 from vellum.operators import evaluation as ev
 from vellum.operators import features as fe
 from vellum.operators import models as mo
@@ -642,7 +642,7 @@ MISSING_COUNTS_SQL = " UNION ALL ".join(
         "SELECT 'sample_id' AS column_name, count(*) FILTER (WHERE sample_id IS NULL) AS n_null, NULL::BIGINT AS n_nan FROM page_samples"
     ]
     + [
-        f"SELECT '{c}', count(*) FILTER (WHERE {c} IS NULL), count(*) FILTER (WHERE isnan({c})) FROM page_samples"
+        f"SELECT '{c}', count(*) FILTER (WHERE {c} IS NULL), count(*) FILTER (WHERE {nan_sql(c)}) FROM page_samples"
         for c in MEASURES
     ]
     + ["SELECT 'author', count(*) FILTER (WHERE author IS NULL), NULL::BIGINT FROM page_samples"]
@@ -650,7 +650,7 @@ MISSING_COUNTS_SQL = " UNION ALL ".join(
 
 COLUMN_SUMMARY_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev,
-  min({c}) AS min, max({c}) AS max FROM (SELECT {c} FROM page_samples WHERE NOT isnan({c}))"""
+  min({c}) AS min, max({c}) AS max FROM (SELECT {c} FROM page_samples WHERE NOT {nan_sql(c)})"""
     for c in MEASURES
 )
 
@@ -659,18 +659,18 @@ FEATURE_CORRELATION_SQL = " UNION ALL ".join(
   CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
        THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS r
 FROM (SELECT {a} AS x, {b} AS y FROM page_samples
-      WHERE {a} IS NOT NULL AND NOT isnan({a}) AND {b} IS NOT NULL AND NOT isnan({b}))"""
+      WHERE {a} IS NOT NULL AND NOT {nan_sql(a)} AND {b} IS NOT NULL AND NOT {nan_sql(b)})"""
     for a in MEASURES
     for b in MEASURES
 )
 
 BOXPLOT_STATS_SQL = " UNION ALL ".join(
     f"""SELECT column_name, n, q1, median, q3, iqr, lower, upper,
-  (SELECT count(*) FROM page_samples WHERE NOT isnan({c}) AND {c} < lower) AS n_below,
-  (SELECT count(*) FROM page_samples WHERE NOT isnan({c}) AND {c} > upper) AS n_above
+  (SELECT count(*) FROM page_samples WHERE NOT {nan_sql(c)} AND {c} < lower) AS n_below,
+  (SELECT count(*) FROM page_samples WHERE NOT {nan_sql(c)} AND {c} > upper) AS n_above
 FROM (SELECT '{c}' AS column_name, count({c}) AS n, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median,
         quantile_cont({c}, 0.75) AS q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
-      FROM page_samples WHERE NOT isnan({c}))"""
+      FROM page_samples WHERE NOT {nan_sql(c)})"""
     for c in MEASURES
 )
 

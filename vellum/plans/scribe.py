@@ -571,7 +571,7 @@ def page_knn_full_features(spark: SparkSession, folder: str, k: int = 2) -> Data
 
 
 def page_knn_approx(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
-    """Approximate k nearest pages: each page stops at its first grid probe that yields k
+    """Approximate k nearest pages: a page stops at the first grid probe that yields k
     candidates, skipping the rounds that would prove exactness. Distances are exact."""
     from vellum.operators.neighbours import knn
 

@@ -735,3 +735,47 @@ SELECT src, dst, distance FROM (
 
 
 KNN_FULL_FEATURES_SQL = _knn_sql(f"{CLEANED_PAGES_SQL}, pts AS (SELECT * FROM indexed)", "sample_id", MEASURES)
+
+
+def page_neighbour_embedding(spark: SparkSession, folder: str, k: int = 10, rounds: int = 5, pull: float = 0.5) -> DataFrame:
+    """Two coordinates per cleaned page that keep near pages near.
+
+    Starts from the principal-axis layout and then, for a few rounds, pulls each
+    page part of the way toward the mean position of its k nearest pages in the
+    full ten-measure space (found with the approximate neighbour join). Each
+    round is one join and one grouped average; positions are rescaled to the
+    starting variance so the layout does not shrink. Neighbourhoods of the full
+    space are kept better than by the principal axes alone.
+    """
+    from vellum.operators.neighbours import knn
+
+    rows, _ = indexed_pages(spark, folder)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    pos = fe.embed_2d(rows, MEASURES).select(KEY, "x", "y")
+    spread = pos.agg(F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")).first()
+    edges = knn(rows, KEY, MEASURES, k, exact=False).select(F.col("src").alias(KEY), "dst")
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    pos = pos.persist(StorageLevel.MEMORY_AND_DISK)
+    from vellum.session import cut_lineage
+
+    for r in range(rounds):
+        means = (
+            edges.join(pos.select(F.col(KEY).alias("dst"), F.col("x").alias("nx"), F.col("y").alias("ny")), "dst")
+            .groupBy(KEY)
+            .agg(F.avg("nx").alias("mx"), F.avg("ny").alias("my"))
+        )
+        moved = pos.join(means, KEY, "left").select(
+            KEY,
+            (F.col("x") + F.lit(pull) * (F.coalesce("mx", "x") - F.col("x"))).alias("x"),
+            (F.col("y") + F.lit(pull) * (F.coalesce("my", "y") - F.col("y"))).alias("y"),
+        )
+        scale = moved.agg(
+            F.avg("x").alias("ax"), F.avg("y").alias("ay"), F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")
+        ).first()
+        moved = moved.select(
+            KEY,
+            ((F.col("x") - F.lit(scale["ax"])) * F.lit((spread["sx"] or 1.0) / (scale["sx"] or 1.0))).alias("x"),
+            ((F.col("y") - F.lit(scale["ay"])) * F.lit((spread["sy"] or 1.0) / (scale["sy"] or 1.0))).alias("y"),
+        )
+        pos = cut_lineage(moved) if (r + 1) % 3 == 0 else moved.persist(StorageLevel.MEMORY_AND_DISK)
+    return pos

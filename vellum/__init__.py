@@ -1,0 +1 @@
+"""vellum: PySpark jobs for labelled tables, file feeds and page graphs."""

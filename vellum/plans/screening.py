@@ -18,7 +18,7 @@ from vellum.operators import features as fe
 from vellum.operators import models as mo
 from vellum.operators import sampling as sa
 from vellum.operators.clean import sentinel_to_missing
-from vellum.session import read_table
+from vellum.session import fresh_dir, read_table
 
 KEY = "screening_id"
 LABEL = "outcome"
@@ -153,9 +153,18 @@ def _binary_scores(model, rows: DataFrame) -> DataFrame:
     return scored.select(KEY, "side", "probability", F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("prediction"))
 
 
-def screening_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and test ROC AUC of four classifiers, every statistic fitted on training rows."""
+def screening_model_comparison(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Train and test ROC AUC of four classifiers, every statistic fitted on training rows.
+
+    The chi-square test of each feature on training rows, and whether the weighted
+    logistic regression selected it, is written under ``report``.
+    """
     prep = Prepared(spark, folder)
+    report = report or fresh_dir(spark, "screening_selection")
+    spark.createDataFrame(
+        [(c, st, d, p, c in prep.selected) for c, st, d, p in prep.chisq],
+        "feature string, statistic double, df int, p_value double, selected boolean",
+    ).write.mode("overwrite").parquet(report)
     lr, scaled = fit_weighted_logistic(prep)
     models = {
         "weighted_logistic": (lr, scaled),

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.missing import is_number
@@ -26,16 +26,6 @@ MAX_BUCKETS = 2048
 MAX_FETCH = 100_000
 
 
-def _count_less(col: Column, cuts: list) -> Column:
-    """Number of ``cuts`` (sorted) strictly below ``col``, as a balanced CASE tree."""
-    if not cuts:
-        return F.lit(0)
-    mid = len(cuts) // 2
-    return F.when(col > F.lit(cuts[mid]), F.lit(mid + 1) + _count_less(col, cuts[mid + 1:])).otherwise(
-        _count_less(col, cuts[:mid])
-    )
-
-
 def long_numbers(df: DataFrame, cols: list[str]) -> DataFrame:
     """Unpivot ``cols`` to rows ``(c, v)`` keeping only values that are numbers."""
     pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)]))
@@ -112,9 +102,6 @@ def exact_percentiles(df: DataFrame, cols: list[str], probs: list[float], accura
                         found[(c, rank)] = value
                         break
     out = {}
-    by_col: dict[int, list] = {}
-    for k, v in targets.items():
-        by_col.setdefault(v[0], []).append(v)
     for i, c in enumerate(cols):
         if i not in sketch:
             out[c] = (0, [None] * len(probs))

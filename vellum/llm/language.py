@@ -31,6 +31,7 @@ BUCKETS = 1 << 16
 LONGEST = 3
 SAMPLE_ROWS = 4000
 SCALE = 20.0
+POSITIONS_AT_ONCE = 1 << 19
 EPOCHS = 3
 STEP, SMOOTH, L1, L2 = 0.5, 1.0, 1e-3, 1e-3
 
@@ -76,8 +77,12 @@ class LanguageModel:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
         features, starts, lettered = grams(texts)
         sums = np.zeros((len(texts), len(self.languages)))
-        for column in features.T:
-            sums += np.add.reduceat(self.weights[column], starts, axis=0)
+        for at in range(0, len(features), POSITIONS_AT_ONCE):
+            part = features[at : at + POSITIONS_AT_ONCE]
+            first, last = np.searchsorted(starts, [at, at + len(part) - 1], "right")
+            inner = np.append(0, starts[first:last] - at)
+            for column in part.T:
+                sums[first - 1 : last] += np.add.reduceat(self.weights[column], inner, axis=0)
         sizes = np.diff(np.append(starts, len(features)))[:, None] * LONGEST
         chances = softmax((sums / sizes + self.bias) / self.temperature)
         best = chances.argmax(axis=1)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import bestfit, decontaminate, language, simhash, surrogates
+from vellum.llm import bestfit, decontaminate, edit_survival, language, simhash, surrogates
 from vellum.llm.batches import id_remainder
 from vellum.session import read_table
 
@@ -63,3 +63,8 @@ def pack_documents(documents: DataFrame) -> DataFrame:
     """Pieces of the documents packed into sequences, by the default tokenizer."""
     pieces = bestfit.pieces_of(documents, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return bestfit.pack(pieces).withColumnRenamed("id", "doc_id")
+
+
+def fingerprint_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its fingerprint, that of its edited text, and how like they are."""
+    return edit_survival.edit_survival(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import bestfit, decontaminate, edit_survival, language, simhash, surrogates
+from vellum.llm import bestfit, decontaminate, edit_survival, language, licenses, packing, simhash, surrogates
 from vellum.llm.batches import id_remainder
 from vellum.session import read_table
 
@@ -68,3 +68,14 @@ def pack_documents(documents: DataFrame) -> DataFrame:
 def fingerprint_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its fingerprint, that of its edited text, and how like they are."""
     return edit_survival.edit_survival(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def packed_id_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows of 4096 token ids with piece boundaries, positions and the documents they come from."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return packing.packed_rows(read_table(spark, folder, "documents"), tokenizer)
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each licence statement in a document: the line, the licence and how well its wording fits."""
+    return licenses.scan(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import bestfit, decontaminate, edit_survival, language, licenses, packing, simhash, surrogates
+from vellum.llm import bestfit, decontaminate, edit_survival, language, language_model, licenses, packing, simhash, surrogates
 from vellum.llm.batches import id_remainder
 from vellum.session import read_table
 
@@ -79,3 +79,16 @@ def packed_id_rows(spark: SparkSession, folder: str) -> DataFrame:
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Each licence statement in a document: the line, the licence and how well its wording fits."""
     return licenses.scan(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability by word frequencies and by a recurrent model, learned from six sevenths of the documents."""
+    documents = read_table(spark, folder, "documents")
+    held_out = id_remainder("doc_id", 7) == 2
+    training = documents.where(~held_out)
+    counts = language_model.stored(language_model.word_counts(training), "word-counts")
+    words = language_model.vocabulary(counts)
+    found = language_model.score(documents, counts, words, language_model.train(training, words))
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score"
+    )

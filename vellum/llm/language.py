@@ -139,7 +139,7 @@ def sample(documents: DataFrame, key: str, text: str, label: str, size: int = SA
 
     texts = rows.join(F.broadcast(chosen.select("id", "label")), ["id", "label"], "left_semi")
     got = map_batches(texts.select("label", "text"), measure, "label string, features array<int>, shares array<float>").toArrow()
-    found = zip(got["label"].to_pylist(), (np.asarray(x.values) for x in got["features"]), (np.asarray(x.values) for x in got["shares"]))
+    found = zip(got["label"].to_pylist(), (x.values.to_numpy() for x in got["features"]), (x.values.to_numpy() for x in got["shares"]))
     return sorted(found, key=lambda x: (x[2].tobytes(), x[0]))[: size + languages]
 
 
@@ -173,7 +173,9 @@ def train(documents: DataFrame, key: str = "doc_id", text: str = "text", label:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
     rarity = inverse_frequencies(documents, text)
     place = {name: k for k, name in enumerate(languages)}
-    ready = [(place[name], np.append(f, BUCKETS), np.append(s * rarity[f] * SCALE, 1.0)) for name, f, s in rows]
+    scaled = (rarity * SCALE).astype(np.float32)
+    ready = [(place[name], np.append(f, np.int32(BUCKETS)), np.append(s * scaled[f], np.float32(1))) for name, f, s in rows]
+    del rows
     fitted = [r for k, r in enumerate(ready) if k % 5] or ready
     held = ready[::5]
     w = follow_leader(fitted, len(languages))
@@ -181,7 +183,7 @@ def train(documents: DataFrame, key: str = "doc_id", text: str = "text", label:
     # Even without a mistake in the sample, one more row may hold one: aim for the rule of succession, not for 1.
     aim = (np.eye(len(languages))[truth] * len(truth) + 1) / (len(truth) + len(languages))
     losses = {t: -(aim * np.log(softmax(scores / t) + 1e-12)).sum(axis=1).mean() for t in np.geomspace(0.05, 20, 60)}
-    return LanguageModel(languages, (w[:-1] * rarity[:, None] * SCALE).astype(np.float32), w[-1], min(losses, key=losses.get))
+    return LanguageModel(languages, (w[:-1] * scaled[:, None]).astype(np.float32), w[-1], min(losses, key=losses.get))
 
 
 def identify(documents: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:

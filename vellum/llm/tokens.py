@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 400_000
 _OPEN: dict[str, "WordTokenizer"] = {}
 
 

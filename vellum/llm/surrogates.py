@@ -81,7 +81,7 @@ def _iban_is_valid(value: str) -> bool:
 
 
 def _luhn(digits: list[int]) -> int:
-    return sum(d if k % 2 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits, len(digits) % 2 + 1)) % 10
+    return sum(d if k % 2 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits, len(digits) % 2)) % 10
 
 
 class _Draws:
@@ -197,7 +197,7 @@ def replace_personal_data(documents: DataFrame, secret: bytes, text: str = "text
     """All rows of ``documents`` with stand-ins in their texts; ``count`` names an extra column of entities replaced per row."""
     columns = documents.columns
     suspect = F.coalesce(F.col(text).rlike(SUSPECT), F.lit(False))
-    row, found = free_name(documents, "row_number"), free_name(documents, "entities")
+    row, of_row, found, new, n = (free_name(documents, name) for name in ("row_number", "of_row_number", "entities", "stand_ins", "n_entities"))
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))
@@ -209,9 +209,9 @@ def replace_personal_data(documents: DataFrame, secret: bytes, text: str = "text
     looked = documents.where(suspect).select(F.col(text).alias("scanned"), *(F.col(f"`{c}`") for c in columns))
     marked = map_batches(looked, detect, ", ".join([*fields, f"`{found}` {FOUND}"]))
     marked = cut_lineage(marked.withColumn(row, F.monotonically_increasing_id()))
-    mentions = marked.select(F.col(row).alias("row"), F.inline(found))
+    mentions = marked.select(F.col(row).alias(of_row), F.inline(found))
     stand_ins = assign(cut_lineage(mentions.select("kind", "value").distinct()), secret)
-    per_row = mentions.join(stand_ins, ["kind", "value"]).groupBy("row").agg(F.collect_list(F.struct("kind", "value", "stand_in")).alias("new"))
+    per_row = mentions.join(stand_ins, ["kind", "value"]).groupBy(of_row).agg(F.collect_list(F.struct("kind", "value", "stand_in")).alias(new))
 
     @F.pandas_udf("string")
     def rewrite(texts, new):
@@ -220,11 +220,11 @@ def replace_personal_data(documents: DataFrame, secret: bytes, text: str = "text
 
     has = F.size(found) > 0
     others = [F.col(f"`{c}`") for c in columns if c != text]
-    changed = marked.where(has).join(per_row, F.col(row) == F.col("row"))
+    changed = marked.where(has).join(per_row, F.col(row) == F.col(of_row))
     parts = [
-        changed.select(*others, rewrite(F.col(text), F.col("new")).alias(text), F.size(found).alias("n")),
-        marked.where(~has).select(*others, F.col(text), F.lit(0).alias("n")),
-        documents.where(~suspect).select(*others, F.col(text), F.lit(0).alias("n")),
+        changed.select(*others, rewrite(F.col(text), F.col(new)).alias(text), F.size(found).alias(n)),
+        marked.where(~has).select(*others, F.col(text), F.lit(0).alias(n)),
+        documents.where(~suspect).select(*others, F.col(text), F.lit(0).alias(n)),
     ]
-    chosen = [f"`{c}`" for c in columns] + ([f"n as `{count}`"] if count else [])
+    chosen = [f"`{c}`" for c in columns] + ([f"`{n}` as `{count}`"] if count else [])
     return parts[0].union(parts[1]).union(parts[2]).selectExpr(*chosen)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vellum.functions.draws import uniform
 from vellum.functions.order_stats import exact_percentiles, with_row_index
-from vellum.functions.stats import chi2_sf
 from vellum.operators import evaluation as ev
 from vellum.operators import features as fe
 from vellum.operators import graph as gr
@@ -173,7 +172,26 @@ def test_row_index_is_dense(spark):
     assert got == {3: 0, 9: 1, 17: 2, 50: 3, 1000: 4}
 
 
-def test_chi_square_tail():
-    assert chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, abs=1e-9)
-    assert chi2_sf(18.307038053275146, 10) == pytest.approx(0.05, abs=1e-9)
-    assert chi2_sf(0.0, 0) == 1.0
+def test_chi_square_of_a_small_table(spark):
+    # 30 of 40 low values and 10 of 40 high ones have label 1: chi-square 20 with one degree of freedom
+    rows = [(0.0, i < 30, 7.0) for i in range(40)] + [(1.0, i < 10, 7.0) for i in range(40)]
+    df = spark.createDataFrame([(v, int(y), one) for v, y, one in rows], "v double, y int, one double")
+    (_, stat, dof, p), (_, flat, no_dof, p_flat) = fe.chisq_test(df, ["v", "one"], "y")
+    assert (stat, dof) == (pytest.approx(20.0), 1)
+    assert p == pytest.approx(7.744216431e-6, rel=1e-6)
+    assert (flat, no_dof, p_flat) == (0.0, 0, 1.0)
+
+
+def test_percentiles_of_extreme_and_repeated_values(spark):
+    values = [float("-inf"), -1.7e308, 1.7e308, float("inf")] + [0.1 + 1e-17 * i for i in range(50)] + [i**9 / 7 for i in range(-300, 300)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    n, got = exact_percentiles(df, ["v"], [k / (len(values) - 1) for k in (1, 5, 330, 500, len(values) - 2)])["v"]
+    assert n == len(values)
+    assert got == [pytest.approx(sorted(values)[k]) for k in (1, 5, 330, 500, len(values) - 2)]
+
+
+def test_betweenness_raises_rather_than_stop_early(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(7)], "src bigint, dst bigint")
+    ids = spark.range(8)
+    with pytest.raises(RuntimeError, match="max_depth"):
+        gr.betweenness(ids, chain, max_depth=3).collect()

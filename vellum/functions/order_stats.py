@@ -23,7 +23,7 @@ from vellum.functions.stats import interpolate
 
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 2048
-MAX_FETCH = 100_000
+BINS = 1024
 
 
 def long_numbers(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -32,121 +32,51 @@ def long_numbers(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(pairs.alias("s")).select("s.c", "s.v").where(is_number("v"))
 
 
-def exact_percentiles(df: DataFrame, cols: list[str], probs: list[float], accuracy: int = 10_000) -> dict:
+def exact_percentiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict:
     """Exact percentiles with linear interpolation at position ``p * (n - 1)``.
 
     Values that are NULL or NaN are ignored. Returns ``{col: (n, [value per p])}``
     with ``None`` values when a column has no numbers.
 
-    Pass 1 sketches every column (grouped by column after an unpivot). Pass 2
-    joins each value to the brackets of its column and groups by
-    (target, position relative to the bracket, value), which yields the count
-    below the bracket and the distinct values inside it in one small result.
-    A bracket the sketch missed is widened to the column range, and a bracket
-    that holds too many distinct values is narrowed by histograms first.
+    Each wanted rank starts with its column's whole range. A pass counts, for all
+    open ranges at once, the values in ``BINS`` equal bins, and leaves every rank
+    with the bin that holds it, until that bin holds one distinct value. Only bin
+    counts reach the driver, and a pass always splits the ends of a range apart.
     """
     spark = df.sparkSession
     long = long_numbers(df, cols)
-    delta = 3.0 / accuracy
-    sk_probs = sorted({max(0.0, p - delta) for p in probs} | {min(1.0, p + delta) for p in probs})
-    sketch = {
-        r["c"]: r
-        for r in long.groupBy("c")
-        .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", sk_probs, accuracy).alias("q"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-        .collect()
-    }
-    targets = {}  # t -> [col index, ranks tuple, lo, hi, below]
-    t = 0
-    for i, c in enumerate(cols):
-        if i not in sketch:
-            continue
-        r = sketch[i]
-        q = dict(zip(sk_probs, r["q"]))
-        for p in probs:
-            pos = p * (r["n"] - 1)
-            targets[t] = [i, (math.floor(pos), min(r["n"] - 1, math.ceil(pos))), q[max(0.0, p - delta)], q[min(1.0, p + delta)], p, r["lo"], r["hi"]]
-            t += 1
-    found: dict[tuple[int, int], float] = {}
-    for _round in range(16):
-        open_t = {k: v for k, v in targets.items() if not all((v[0], rank) in found for rank in v[1])}
-        if not open_t:
+    ends = {r["c"]: r for r in long.groupBy("c").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+    ranks = {(c, rank) for c, r in ends.items() for p in probs for rank in (math.floor(p * (r["n"] - 1)), math.ceil(p * (r["n"] - 1)))}
+    # Rank -> the range that holds it, and how many values lie below that range.
+    place = {(c, rank): (ends[c]["lo"], ends[c]["hi"], 0) for c, rank in ranks}
+    while True:
+        ranges = sorted({(c, *place[c, rank]) for c, rank in ranks if place[c, rank][0] != place[c, rank][1]})
+        if not ranges:
             break
-        tdf = spark.createDataFrame([(k, v[0], float(v[2]), float(v[3])) for k, v in open_t.items()], "t int, c int, lo double, hi double")
-        joined = long.join(F.broadcast(tdf), "c")
-        kind = F.when(F.col("v") < F.col("lo"), 0).when(F.col("v") > F.col("hi"), 2).otherwise(1)
-        grouped = joined.groupBy("t", kind.alias("k"), F.when(kind == 1, F.col("v")).alias("v")).count()
-        fetched = grouped.limit(MAX_FETCH * max(1, len(open_t)) + 1).collect()
-        if len(fetched) > MAX_FETCH * max(1, len(open_t)):
-            for k in open_t:
-                _narrow_target(long, targets[k], found)
-            continue
-        per: dict[int, dict] = {k: {"below": 0, "inside": []} for k in open_t}
-        for r in fetched:
-            if r["k"] == 0:
-                per[r["t"]]["below"] += r["count"]
-            elif r["k"] == 1:
-                per[r["t"]]["inside"].append((r["v"], r["count"]))
-        for k, info in per.items():
-            c, ranks, lo, hi = targets[k][:4]
-            below = info["below"]
-            inside = sorted(info["inside"])
-            total_inside = sum(n for _v, n in inside)
-            if below > ranks[0] or below + total_inside <= ranks[1]:
-                targets[k][2], targets[k][3] = targets[k][5], targets[k][6]  # sketch missed: full range
-                continue
-            for rank in ranks:
-                seen = below
-                for value, n in inside:
-                    seen += n
-                    if seen > rank:
-                        found[(c, rank)] = value
-                        break
+        table = spark.createDataFrame([(t, *r[:3]) for t, r in enumerate(ranges)], "t int, c int, lo double, hi double")
+        # Halves keep the widths finite.
+        share = (F.col("v") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
+        inner = F.least(F.lit(BINS - 2), F.floor(share * (BINS - 2)) + 1)
+        each = F.when(F.col("v") == F.col("lo"), 0).when(F.col("v") == F.col("hi"), BINS - 1).otherwise(inner)
+        inside = long.join(F.broadcast(table), "c").where(F.col("v").between(F.col("lo"), F.col("hi")))
+        bins: dict[tuple, list] = {}
+        for r in inside.groupBy("t", each.alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).orderBy("t", "lo").collect():
+            bins.setdefault(ranges[r["t"]], []).append(r)
+        for c, rank in ranks:
+            below = place[c, rank][2]
+            for r in bins.get((c, *place[c, rank]), ()):
+                if rank < below + r["n"]:
+                    place[c, rank] = (r["lo"], r["hi"], below)
+                    break
+                below += r["n"]
     out = {}
-    for i, c in enumerate(cols):
-        if i not in sketch:
-            out[c] = (0, [None] * len(probs))
-            continue
-        n = sketch[i]["n"]
-        vals = []
-        for p in probs:
-            pos = p * (n - 1)
-            vals.append(interpolate(found[(i, math.floor(pos))], found[(i, min(n - 1, math.ceil(pos)))], pos))
-        out[c] = (n, vals)
+    for c, name in enumerate(cols):
+        n = ends[c]["n"] if c in ends else 0
+        spots = [p * (n - 1) for p in probs]
+        out[name] = (n, [interpolate(place[c, math.floor(x)][0], place[c, math.ceil(x)][0], x) if n else None for x in spots])
     return out
 
 
-def _narrow_target(long: DataFrame, target: list, found: dict, bins: int = 1024) -> None:
-    """Shrink a bracket to the histogram bin holding its ranks (both ranks must share it)."""
-    c, ranks, lo, hi = target[:4]
-    if lo == hi:
-        for rank in ranks:
-            found[(c, rank)] = lo
-        return
-    col = long.where(F.col("c") == c)
-    below = col.where(F.col("v") < F.lit(lo)).count()
-    width = (hi - lo) / bins
-    b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(bins - 1))
-    hist = (
-        col.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        .groupBy(b.alias("bin"))
-        .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"))
-        .orderBy("bin")
-        .collect()
-    )
-    seen = below
-    first = last = None
-    for row in hist:
-        if first is None and seen + row["n"] > ranks[0]:
-            first = row
-        if seen + row["n"] > ranks[1]:
-            last = row
-            break
-        seen += row["n"]
-    if first is None or last is None:
-        return
-    target[2], target[3] = first["mn"], last["mx"]
-
-
 def prefix_sums(
     df: DataFrame,
     order_col: str,

@@ -1,90 +1,11 @@
-"""Closed-form statistics evaluated on small, already aggregated results.
+"""Closed-form statistics evaluated on small, already aggregated results."""
 
-These run on the driver only over model-sized inputs (one number per feature or
-per contingency cell); the data itself is aggregated by Spark beforehand.
-"""
 
 from __future__ import annotations
 
 import math
 
 
-def _gamma_p_series(a: float, x: float) -> float:
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(10_000):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * 1e-16:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_q_fraction(a: float, x: float) -> float:
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        if abs(d) < tiny:
-            d = tiny
-        c = b + an / c
-        if abs(c) < tiny:
-            c = tiny
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def gamma_q(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma function Q(a, x)."""
-    if x <= 0:
-        return 1.0
-    if x < a + 1.0:
-        return max(0.0, min(1.0, 1.0 - _gamma_p_series(a, x)))
-    return max(0.0, min(1.0, _gamma_q_fraction(a, x)))
-
-
-def chi2_sf(statistic: float, df: int) -> float:
-    """Upper tail probability of the chi-square distribution; 1.0 when df is 0."""
-    if df <= 0:
-        return 1.0
-    return gamma_q(df / 2.0, statistic / 2.0)
-
-
-def pearson_chi_square(table: dict[tuple, int]) -> tuple[float, int]:
-    """Pearson statistic and degrees of freedom of a sparse contingency table.
-
-    ``table`` maps (row value, column value) to a count; only occurring rows and
-    columns count towards the degrees of freedom.
-    """
-    rows: dict = {}
-    cols: dict = {}
-    total = 0
-    for (r, c), n in table.items():
-        rows[r] = rows.get(r, 0) + n
-        cols[c] = cols.get(c, 0) + n
-        total += n
-    if total == 0 or len(rows) < 2 or len(cols) < 2:
-        return 0.0, 0
-    stat = 0.0
-    for r, nr in rows.items():
-        for c, nc in cols.items():
-            expected = nr * nc / total
-            observed = table.get((r, c), 0)
-            stat += (observed - expected) ** 2 / expected
-    return stat, (len(rows) - 1) * (len(cols) - 1)
-
-
 def interpolate(lo_value: float, hi_value: float, position: float) -> float:
     """Linear interpolation between order statistics at floor and ceil of ``position``."""
     frac = position - math.floor(position)

@@ -8,20 +8,6 @@ from pyspark.sql import functions as F
 from vellum.functions.missing import clean_label, is_number
 
 
-def select_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Project by name; Spark resolves names without regard to case by default."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def rename_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    """Name the output columns by position."""
-    return df.toDF(*names)
-
-
 def filter_outliers(df: DataFrame, col: str, upper: float) -> DataFrame:
     """Keep rows whose ``col`` is a number strictly below ``upper``; NULL and NaN rows go."""
     return df.where(is_number(col) & (F.col(col) < F.lit(upper)))

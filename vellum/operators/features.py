@@ -11,12 +11,12 @@ import math
 
 import numpy as np
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.missing import is_number
 from vellum.functions.order_stats import exact_percentiles
-from vellum.functions.stats import chi2_sf, pearson_chi_square
 
 MAX_LABELS = 10_000
 
@@ -44,17 +44,6 @@ def index_column(labels: list[str], label: str) -> Column:
     return F.create_map(*pairs)[F.col(label)]
 
 
-def decode_column(labels: list[str], index: str) -> Column:
-    """0-based index -> label (NULL when out of range)."""
-    return F.array(*[F.lit(x) for x in labels])[F.col(index).cast("int")] if labels else F.lit(None).cast("string")
-
-
-def index_labels(df: DataFrame, label: str, out: str = "label_index") -> tuple[DataFrame, list[str]]:
-    """Attach a 0-based index, most frequent label first; returns the frame and the label list."""
-    labels = label_order(df, label)
-    return df.withColumn(out, index_column(labels, label)), labels
-
-
 def label_indexer_model(labels: list[str], label: str, out: str = "label_index") -> StringIndexerModel:
     """An MLlib indexer holding ``labels``, saved beside a pipeline for decoding."""
     return StringIndexerModel.from_labels(labels, inputCol=label, outputCol=out, handleInvalid="keep")
@@ -94,11 +83,6 @@ def scale_features(df: DataFrame, cols: list[str], stddevs: dict | None = None)
     return df.withColumns(out)
 
 
-def assemble_features(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
-    """Pack columns into one vector in column order; fails on NaN or NULL by design."""
-    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="error").transform(df)
-
-
 def decile_cuts(df: DataFrame, cols: list[str]) -> dict:
     """Exact 0.1 .. 0.9 percentiles of each column (linear interpolation)."""
     probs = [i / 10 for i in range(1, 10)]
@@ -114,25 +98,17 @@ def bin_column(c: str, cuts: list[float]) -> Column:
     return expr
 
 
-def chisq_test(df: DataFrame, cols: list[str], label: str, cuts: dict | None = None) -> list[tuple]:
-    """Pearson chi-square of each decile-binned column against ``label``.
+def chisq_test(df: DataFrame, cols: list[str], label: str) -> list[tuple]:
+    """Pearson chi-square of each decile-binned column against a numeric ``label``.
 
-    Returns ``(feature, statistic, df, p_value)`` per column. The contingency
-    counts of all columns come from one grouped aggregate.
+    Returns ``(feature, statistic, df, p_value)`` per column; a column with a
+    single bin has statistic 0, no degrees of freedom and p-value 1.
     """
-    cuts = cuts if cuts is not None else decile_cuts(df, cols)
-    cells = df.select(
-        F.col(label).alias("_y"),
-        F.explode(F.array(*[F.struct(F.lit(i).alias("f"), bin_column(c, cuts[c]).alias("b")) for i, c in enumerate(cols)])).alias("s"),
-    ).groupBy("s.f", "s.b", "_y").count().collect()
-    tables: dict[int, dict] = {}
-    for r in cells:
-        tables.setdefault(r["f"], {})[(r["b"], r["_y"])] = r["count"]
-    out = []
-    for i, c in enumerate(cols):
-        stat, dof = pearson_chi_square(tables.get(i, {}))
-        out.append((c, float(stat), int(dof), float(chi2_sf(stat, dof))))
-    return out
+    cuts = decile_cuts(df, cols)
+    binned = df.select(F.col(label).cast("double").alias("y"), *[bin_column(c, cuts[c]).cast("double").alias(f"bin_{i}") for i, c in enumerate(cols)])
+    table = VectorAssembler(inputCols=[f"bin_{i}" for i in range(len(cols))], outputCol="bins").transform(binned)
+    tests = {r["featureIndex"]: r for r in ChiSquareTest.test(table, "bins", "y", flatten=True).collect()}
+    return [(c, float(tests[i]["statistic"]), int(tests[i]["degreesOfFreedom"]), float(tests[i]["pValue"])) for i, c in enumerate(cols)]
 
 
 def variances(df: DataFrame, cols: list[str]) -> dict:
@@ -239,4 +215,3 @@ def embed_2d(df: DataFrame, cols: list[str], names=("x", "y")) -> DataFrame:
     """Principal-component coordinates: keeps variance, not neighbourhoods."""
     means, axes, _ = principal_axes(df, cols, 2)
     return project(df, cols, means, axes, list(names))
-

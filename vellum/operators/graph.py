@@ -201,6 +201,8 @@ def betweenness(vertices: DataFrame, edges: DataFrame, sources: DataFrame | None
         visited = visited.unionByName(reached.select("s", "v"))
         if depth % CUT_EVERY == 0:
             visited = cut_lineage(visited)
+    else:
+        raise RuntimeError(f"vertices lie {max_depth} links or more from a source; raise max_depth")
     # Backward: delta(s, v) = sum over successors w one level deeper of sigma_v / sigma_w * (1 + delta_w).
     deeper = levels[-1].select("s", F.col("v").alias("w"), F.col("sigma").alias("sw"), F.lit(0.0).alias("dw"))
     totals = None

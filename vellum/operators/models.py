@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED = 1
+KMEANS_ROWS = 200_000
 
 
 def _pipeline(cols: list[str], estimator) -> Pipeline:
@@ -84,6 +85,14 @@ def feature_importances(model: PipelineModel, cols: list[str]) -> list[tuple[str
 
 
 def fit_kmeans(df: DataFrame, cols: list[str], k: int = 12, seed: int = 1, max_iter: int = 300) -> PipelineModel:
-    """k-means with squared Euclidean distance, run to convergence (tol 0)."""
+    """k-means with squared Euclidean distance, run until no centre moves.
+
+    The start and the sums depend on how rows are dealt out, so they are dealt by
+    their values, into as many partitions as their number asks for.
+    """
     est = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter, tol=0.0)
-    return _pipeline(cols, est).fit(df)
+    parts = 1 + df.count() // KMEANS_ROWS
+    model = _pipeline(cols, est).fit(df.select(*cols).repartition(parts, *cols).sortWithinPartitions(*cols))
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means still moved after {max_iter} rounds")
+    return model

@@ -114,11 +114,6 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def class_distribution(df: DataFrame, label: str) -> DataFrame:
-    """Rows per label value (partial and final hash aggregate; NULL is a group)."""
-    return df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-
-
 def boxplot_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     """Exact quartiles, 1.5 IQR fences and outlier counts per column."""
     spark = df.sparkSession

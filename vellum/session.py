@@ -4,13 +4,13 @@ Jobs that write intermediate or output files (model directories, CSV shards,
 stream checkpoints, the graph store) place them under the folder that the
 cluster names in ``spark.checkpoint.dir``. That folder is shared by every
 executor, so a lost executor never takes job state with it. When the setting
-is absent (a laptop or a test run) a fresh private folder is created and
-registered as the checkpoint directory for the session.
+is absent, a local session gets a fresh private folder, and a cluster an error.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -38,7 +38,7 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Reads ``spark.checkpoint.dir`` from the session. Only when it is unset is a
-    private folder created and registered, so cluster settings always win.
+    private folder created and registered, and only for a local master.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -49,6 +49,8 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a per-application folder; its parent is the root we chose.
         return os.path.dirname(current.rstrip("/")).replace("file:", "", 1)
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="vellum-")
     spark.sparkContext.setCheckpointDir(root)
     return root

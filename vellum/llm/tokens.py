@@ -7,6 +7,8 @@ repeats; a dictionary lookup replaces their merges.
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -55,7 +57,8 @@ class WordTokenizer:
         # Only ASCII letters are lowered here, which the tokenizer would do anyway.
         split = [t.encode().lower().split() for t in texts]
         if len(self.known) > CACHE_WORDS:
-            self.known = {}
+            # Words seen early are mostly the frequent ones: they stay.
+            self.known = dict(islice(self.known.items(), CACHE_WORDS // 2))
         new = set()
         for words in split:
             new.update(words)

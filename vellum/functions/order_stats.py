@@ -2,27 +2,23 @@
 
 None of these sorts a whole column in one task or gathers a column on the driver.
 
-* ``exact_percentiles`` brackets each wanted order statistic with a quantile
-  sketch, counts the values below the bracket, and fetches only the distinct
-  values inside it (with their counts). A bracket that is still too wide is
-  narrowed by equal-width histograms before anything is fetched.
-* ``prefix_sums`` and ``with_row_index`` split the key range into buckets of
-  bounded size, number rows inside each bucket with a window, and add the
-  running totals of the earlier buckets (one small row per bucket).
+* ``exact_percentiles`` narrows all wanted order statistics together by equal-width
+  histograms; only bin counts are fetched.
+* ``prefix_sums`` and ``with_row_index`` sort rows into range partitions, number them
+  there, and add the totals of the earlier partitions (one small row per partition).
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.missing import is_number
 from vellum.functions.stats import interpolate
+from vellum.session import cut_lineage
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 2048
 BINS = 1024
 
 
@@ -77,49 +73,33 @@ def exact_percentiles(df: DataFrame, cols: list[str], probs: list[float]) -> dic
     return out
 
 
-def prefix_sums(
-    df: DataFrame,
-    order_col: str,
-    sum_cols: list[str],
-    part_cols: tuple[str, ...] = (),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> DataFrame:
+def _in_order(df: DataFrame, keys: list[str | Column]) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``keys``; ``_slice`` is a row's partition, ``_at`` its place over all."""
+    placed = cut_lineage(df.orderBy(*keys).withColumn("_at", F.monotonically_increasing_id()))
+    return placed.withColumn("_slice", F.shiftright("_at", 33))
+
+
+def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], part_cols: tuple[str, ...] = ()) -> DataFrame:
     """Add ``<c>_before``: the sum of ``c`` over rows of the same part with a smaller ``order_col``.
 
-    ``order_col`` must be unique within each part (aggregate duplicates first).
-    Rows are bucketed by key range so that no window holds more than about
-    ``rows_per_bucket`` rows; bucket totals are carried forward from a small table.
+    ``order_col`` must be unique within each part (aggregate duplicates first),
+    and ``part_cols`` may not be NULL.
     """
     part_cols = tuple(part_cols)
-    sizes = df.groupBy(*part_cols).count() if part_cols else None
-    n_max = (sizes.agg(F.max("count")).first()[0] if part_cols else df.count()) or 0
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n_max / rows_per_bucket)))
-    if buckets == 1:
-        bucketed = df.withColumn("_bucket", F.lit(0))
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        if part_cols:
-            cuts = df.groupBy(*part_cols).agg(F.percentile_approx(order_col, probs, 10_000).alias("_cuts"))
-            bucketed = df.join(cuts, list(part_cols), "left")
-        else:
-            cut_values = df.agg(F.percentile_approx(order_col, probs, 10_000)).first()[0]
-            bucketed = df.withColumn("_cuts", F.array(*[F.lit(v) for v in sorted(set(cut_values))]))
-        bucketed = bucketed.withColumn(
-            "_bucket", F.size(F.filter(F.array_distinct("_cuts"), lambda x: x < F.col(order_col)))
-        ).drop("_cuts")
-    totals = bucketed.groupBy(*part_cols, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    carry = Window.partitionBy(*part_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *part_cols, "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(carry), F.lit(0)).alias(f"_o_{c}") for c in sum_cols]
-    )
-    inner = Window.partitionBy(*part_cols, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = bucketed.join(offsets, [*part_cols, "_bucket"], "left")
-    for c in sum_cols:
-        out = out.withColumn(f"{c}_before", F.coalesce(F.sum(c).over(inner), F.lit(0)) + F.col(f"_o_{c}"))
-    return out.drop("_bucket", *[f"_o_{c}" for c in sum_cols])
-
-
-def with_row_index(df: DataFrame, key: str, out: str = "row_index") -> DataFrame:
-    """Dense 0-based index in ``key`` order; ``key`` must be unique and non-NULL."""
-    indexed = prefix_sums(df.withColumn("_one", F.lit(1).cast("long")), key, ["_one"])
-    return indexed.withColumnRenamed("_one_before", out).drop("_one")
+    placed = _in_order(df, [*part_cols, order_col])
+    totals = placed.groupBy(*part_cols, "_slice").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    carry = Window.partitionBy(*part_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*part_cols, "_slice", *[F.coalesce(F.sum(f"_t_{c}").over(carry), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
+    inner = Window.partitionBy(*part_cols, "_slice").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    sums = [(F.coalesce(F.sum(c).over(inner), F.lit(0)) + F.col(f"_o_{c}")).alias(f"{c}_before") for c in sum_cols]
+    return placed.join(offsets, [*part_cols, "_slice"]).select(*df.columns, *sums)
+
+
+def with_row_index(df: DataFrame, keys: str | list[str | Column], out: str = "row_index") -> DataFrame:
+    """Dense 0-based index in the order of ``keys``, which together must be unique."""
+    placed = _in_order(df, keys if isinstance(keys, list) else [keys])
+    sizes = placed.groupBy("_slice").count()
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_offset") + F.col("_at").bitwiseAND((1 << 33) - 1)
+    return placed.join(F.broadcast(offsets), "_slice").select(*df.columns, place.alias(out))

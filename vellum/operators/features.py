@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.missing import is_number
-from vellum.functions.order_stats import exact_percentiles
+from vellum.functions.order_stats import exact_percentiles, with_row_index
 
 MAX_LABELS = 10_000
 
@@ -34,6 +34,16 @@ def label_order(df: DataFrame, label: str) -> list[str]:
     return [r[label] for r in ranked]
 
 
+def with_label_index(df: DataFrame, label: str, out: str = "label_index") -> DataFrame:
+    """Add each row's 0-based label index: labels by falling row count, ties alphabetical, NULL for a NULL label.
+
+    The index is a table joined to the rows, so there may be any number of labels.
+    """
+    counts = df.where(F.col(label).isNotNull()).groupBy(label).count()
+    ranked = with_row_index(counts, [F.desc("count"), F.asc(label)], out)
+    return df.join(ranked.select(label, F.col(out).cast("double")), label, "left").select(*df.columns, out)
+
+
 def index_column(labels: list[str], label: str) -> Column:
     """Label -> 0-based double index through a literal map (NULL for unknown labels)."""
     if not labels:

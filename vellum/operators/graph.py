@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vellum.session import cut_lineage
 
 CUT_EVERY = 5
+PAIRS_AT_ONCE = 2_000_000_000
 
 
 def clean_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -172,16 +173,50 @@ def communities(vertices: DataFrame, edges: DataFrame, rounds: int = 10) -> Data
     return label.join(sizes, "label").select("id", F.col("label").alias("community"), "community_size")
 
 
-def betweenness(vertices: DataFrame, edges: DataFrame, sources: DataFrame | None = None, scale: float = 1.0, max_depth: int = 100_000) -> DataFrame:
+def spread_labels(vertices: DataFrame, edges: DataFrame, known: DataFrame) -> DataFrame:
+    """(id, label, round): labels spread from the ``known`` vertices (id, label) along links, whatever their direction.
+
+    In each round every vertex that is linked to newly labelled ones takes their
+    most frequent label, ties to the smallest. Vertices out of reach keep NULLs.
+    """
+    nb = both_ways(undirected(edges)).persist(StorageLevel.MEMORY_AND_DISK)
+    newest = cut_lineage(known.join(vertices, "id", "left_semi").select("id", "label", F.lit(0).alias("round")))
+    done, number = newest, 0
+    while not newest.isEmpty():
+        number += 1
+        votes = nb.join(newest.select(F.col("id").alias("v"), "label"), "v").groupBy(F.col("u").alias("id"), "label").count()
+        best = votes.join(done, "id", "left_anti").groupBy("id").agg(F.max_by("label", F.struct("count", -F.col("label"))).alias("label"))
+        newest = cut_lineage(best.withColumn("round", F.lit(number)))
+        done = done.union(newest)
+        if number % CUT_EVERY == 0:
+            done = cut_lineage(done)
+    nb.unpersist()
+    return vertices.select("id").join(done, "id", "left")
+
+
+def betweenness(
+    vertices: DataFrame, edges: DataFrame, sources: DataFrame | None = None, scale: float = 1.0, max_depth: int = 100_000, pairs_at_once: int = PAIRS_AT_ONCE
+) -> DataFrame:
     """Directed, unnormalised shortest-path betweenness (Brandes), from many sources at once.
 
     ``sources`` (a frame with ``id``) limits the breadth-first searches; the sum
     of dependencies is multiplied by ``scale`` (1 / sampling rate for estimates).
-    State is one row per (source, reached vertex) for the current level only;
-    all levels are persisted for the backward accumulation.
+    Sources are taken in batches for which at most about ``pairs_at_once`` pairs
+    of a source and a reached vertex can exist; per-vertex sums add up over them.
     """
     e = edges.select(F.col("src").alias("v"), F.col("dst").alias("w")).repartition("v").persist(StorageLevel.MEMORY_AND_DISK)
     src = (sources if sources is not None else vertices).select(F.col("id").alias("s"))
+    batches = max(1, -(-src.count() * vertices.count() // pairs_at_once))
+    sums = vertices.select("id", F.lit(0.0).alias("betweenness"))
+    for batch in range(batches):
+        part = src.where(F.pmod(F.xxhash64("s"), F.lit(batches)) == batch)
+        sums = sums.union(cut_lineage(_dependencies(e, part, max_depth)))
+    e.unpersist()
+    return sums.groupBy("id").agg((F.sum("betweenness") * F.lit(scale)).alias("betweenness"))
+
+
+def _dependencies(e: DataFrame, src: DataFrame, max_depth: int) -> DataFrame:
+    """(id, betweenness) summed over shortest paths from the sources ``s``; vertices without a path are left out."""
     level = src.select("s", F.col("s").alias("v"), F.lit(1.0).alias("sigma"))
     level = cut_lineage(level)
     levels = [level]
@@ -220,6 +255,5 @@ def betweenness(vertices: DataFrame, edges: DataFrame, sources: DataFrame | None
             "s", F.col("v").alias("w"), F.col("sigma").alias("sw"), F.coalesce("delta", F.lit(0.0)).alias("dw")
         )
     if totals is None:
-        return vertices.select("id", F.lit(0.0).alias("betweenness"))
-    summed = totals.groupBy("v").agg((F.sum("b") * F.lit(scale)).alias("betweenness")).withColumnRenamed("v", "id")
-    return _per_vertex(vertices, summed, "betweenness", 0.0)
+        return src.select(F.col("s").alias("id"), F.lit(0.0).alias("betweenness")).limit(0)
+    return totals.groupBy(F.col("v").alias("id")).agg(F.sum("b").alias("betweenness"))

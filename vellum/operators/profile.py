@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.functions.missing import is_floating, is_number
-from vellum.functions.order_stats import exact_percentiles
+from vellum.functions.order_stats import exact_percentiles, long_numbers, prefix_sums
+from vellum.session import cut_lineage
 
 
 def _rows(spark: SparkSession, rows: list, schema: str) -> DataFrame:
@@ -205,3 +206,30 @@ def profile_report(df: DataFrame, name: str) -> DataFrame:
         for i, c in enumerate(df.columns)
     ]
     return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+
+
+def drift(reference: DataFrame, arriving: DataFrame, group: str, cols: list[str]) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov test of each group's columns against the whole reference.
+
+    Returns (``group``, measure, rows, missing, ks, drifted), the last at the 5%
+    level; NULL and NaN count as missing, and without values on both sides the last
+    two are NULL. The shares of values below can only be furthest apart at a value
+    of the group or just before it, so only those are compared.
+    """
+    names = F.element_at(F.array(*map(F.lit, cols)), F.col("c") + 1).alias("measure")
+    stored = long_numbers(reference, cols).groupBy("c", "v").agg(F.count("*").alias("stored"))
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.when(is_number(c), F.col(c).cast("double")).alias("v")) for i, c in enumerate(cols)]))
+    own = arriving.select(F.col(group).alias("group"), pairs.alias("s")).groupBy("group", "s.c", "s.v").agg(F.count("*").alias("own"))
+    own = cut_lineage(own)
+    sizes = own.groupBy("group", "c").agg(F.sum("own").alias("rows"), F.sum(F.when(F.col("v").isNull(), F.col("own")).otherwise(0)).alias("missing"))
+    totals = stored.groupBy("c").agg(F.sum("stored").alias("m"))
+    values = own.where("v is not null")
+    # A value that only the arriving rows hold has no stored rows, but a place among them.
+    places = stored.union(values.select("c", "v", F.lit(0).cast("long"))).groupBy("c", "v").agg(F.sum("stored").alias("stored"))
+    below = prefix_sums(places, "v", ["stored"], ("c",))
+    both = prefix_sums(values, "v", ["own"], ("group", "c")).join(below, ["c", "v"]).join(sizes, ["group", "c"]).join(F.broadcast(totals), "c")
+    n = F.col("rows") - F.col("missing")
+    before = F.abs(F.col("own_before") / n - F.col("stored_before") / F.col("m"))
+    after = F.abs((F.col("own_before") + F.col("own")) / n - (F.col("stored_before") + F.col("stored")) / F.col("m"))
+    ks = both.groupBy("group", "c").agg(F.max(F.greatest(before, after)).alias("ks"), F.max(1.358 * F.sqrt(1 / n + 1 / F.col("m"))).alias("limit"))
+    return sizes.join(ks, ["group", "c"], "left").select(F.col("group").alias(group), names, "rows", "missing", "ks", (F.col("ks") > F.col("limit")).alias("drifted"))

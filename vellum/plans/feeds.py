@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from vellum.functions.missing import nan_sql
 from vellum.operators import profile as pr
 from vellum.session import fresh_dir, read_table
-from vellum.sources.files import csv_scan, csv_sink_compact
+from vellum.sources.files import csv_scan, csv_sink_compact, json_scan, json_sink
 
 RAW_TABLES = ["page_samples", "incoming_pages", "screenings", "action_log", "salary_feed", "graph_nodes", "node_links", "node_classes"]
 
@@ -80,6 +80,13 @@ def action_log_validation(spark: SparkSession, folder: str, output: str | None =
     return validate_actions(df, f"{output}/valid", f"{output}/quarantine")
 
 
+def action_log_json_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the action log as JSON lines and read it back with its fixed schema."""
+    path = path or fresh_dir(spark, "action_log_json")
+    json_sink(read_table(spark, folder, "action_log").select(*ACTION_LOG_SCHEMA.names), path)
+    return json_scan(spark, path, ACTION_LOG_SCHEMA)
+
+
 # ------------------------------------------------------------------- salary
 
 BLANK_LINE = r"^[\x00-\x20]*$"
@@ -195,3 +202,5 @@ _PROFILE_COLUMNS = {
 }
 
 PROFILE_REPORT_SQL = " UNION ALL ".join(_profile_sql(t, cols) for t, cols in _PROFILE_COLUMNS.items())
+
+ACTION_LOG_SQL = "SELECT time, customer, action, device, source_file FROM action_log"

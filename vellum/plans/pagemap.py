@@ -74,13 +74,16 @@ def node_knn_graph(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
     return knn(nodes(spark, folder), "node_id", ["x", "y"], k).select("src", "dst")
 
 
-def same_cluster_links(spark: SparkSession, folder: str) -> DataFrame:
+def same_cluster_links(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Links implied by clusters, counted without expanding them: n * n and n * (n - 1).
 
-    Cluster membership (distinct node, cluster) is the stored form; pairs are
-    only ever counted.
+    Cluster membership (distinct node, cluster) is written to ``store``, from which
+    any pair follows; pairs are only ever counted.
     """
+    store = store or fresh_dir(spark, "cluster_members")
     members = classes(spark, folder).where(F.col("author_num").isNotNull()).select("node_id", F.col("author_num").alias("cluster")).distinct()
+    members.write.mode("overwrite").parquet(store)
+    members = spark.read.parquet(store)
     return members.groupBy("cluster").agg(F.count(F.lit(1)).alias("nodes")).select(
         "cluster",
         "nodes",
@@ -130,10 +133,7 @@ def graph_indexed_export(spark: SparkSession, folder: str, output: str | None =
         .join(ids.select(F.col("node_id").alias("dst"), F.col("index").alias("dst_index")), "dst")
         .select("src_index", "dst_index")
     )
-    # number links in (src_index, dst_index) order: a composite key packed into one sortable long
-    n_nodes = idx.count()
-    keyed = pairs.withColumn("_k", F.col("src_index") * F.lit(max(n_nodes, 1)) + F.col("dst_index"))
-    numbered = with_row_index(keyed, "_k", "index").select("index", "src_index", "dst_index").persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = with_row_index(pairs, ["src_index", "dst_index"], "index").select("index", "src_index", "dst_index").persist(StorageLevel.MEMORY_AND_DISK)
     csv_sink_indexed(numbered, f"{output}/links")
     coords = idx.select("index", "x", "y")
     triplets = (
@@ -222,6 +222,13 @@ def clean_classes(spark: SparkSession, folder: str) -> DataFrame:
     return single.where("n = 1").select("node_id", "author_num")
 
 
+def node_class_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Each node's class: its own if known, else the commonest one among its linked nodes, spreading outward."""
+    v, e = graph_inputs(spark, folder)
+    found = gr.spread_labels(v, e, clean_classes(spark, folder).select(F.col("node_id").alias("id"), F.col("author_num").alias("label")))
+    return found.select(F.col("id").alias("node_id"), F.col("label").alias("author_num"), "round")
+
+
 def graph_feature_classifier(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Forest on betweenness and truncated coordinates; importances and test accuracy.
 

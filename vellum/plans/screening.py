@@ -10,7 +10,7 @@ training rows only; rows repeating a ``screening_id`` are copies and count once.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.operators import evaluation as ev
@@ -142,6 +142,31 @@ def screening_weighted_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return _binary_scores(model, scaled)
 
 
+def screening_cutoff_table(spark: SparkSession, folder: str) -> DataFrame:
+    """What each risk cut-off from 0 to 100 percent catches and misses among unseen records.
+
+    The best cut-off has the highest sum of recall and specificity.
+    """
+    prep = Prepared(spark, folder)
+    model, scaled = fit_weighted_logistic(prep)
+    scored = mo.score(model, scaled.where("side = 'test'"), prob_of="positive").select(F.col(LABEL) == 1, F.col("probability") * 100).toDF("ill", "percent")
+    cutoffs = spark.range(0, 101, 5).select(F.col("id").cast("int").alias("cutoff"))
+    called = scored.select("ill", F.explode(F.sequence(F.lit(0), F.lit(100), F.lit(5))).alias("cutoff"), "percent")
+    positive = F.col("percent") >= F.col("cutoff")
+    counts = called.groupBy("cutoff").agg(
+        F.count_if(positive & F.col("ill")).alias("true_positives"),
+        F.count_if(positive & ~F.col("ill")).alias("false_positives"),
+        F.count_if(~positive & ~F.col("ill")).alias("true_negatives"),
+        F.count_if(~positive & F.col("ill")).alias("false_negatives"),
+    )
+    table = cutoffs.join(counts, "cutoff", "left").na.fill(0)
+    recall = F.try_divide(F.col("true_positives"), F.col("true_positives") + F.col("false_negatives"))
+    specificity = F.try_divide(F.col("true_negatives"), F.col("true_negatives") + F.col("false_positives"))
+    rank = F.row_number().over(Window.orderBy(F.desc(F.col("recall") + F.col("specificity")), "cutoff"))
+    named = table.withColumns({"recall": recall, "specificity": specificity})
+    return named.withColumn("best", (rank == 1) & F.col("recall").isNotNull() & F.col("specificity").isNotNull())
+
+
 def screening_gbt_scores(spark: SparkSession, folder: str) -> DataFrame:
     prep = Prepared(spark, folder)
     model = mo.fit_pipeline(prep.train, MEASURES, mo.gbt(LABEL, 10, 5, 0.1))

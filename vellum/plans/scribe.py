@@ -29,7 +29,7 @@ from vellum.operators import models as mo
 from vellum.operators import profile as pr
 from vellum.operators import sampling as sa
 from vellum.operators.clean import filter_class, filter_outliers
-from vellum.session import fresh_dir, read_table
+from vellum.session import cut_lineage, fresh_dir, read_table
 
 MEASURES = [f"f{i}" for i in range(1, 11)]
 KEY = "sample_id"
@@ -76,14 +76,19 @@ class Prepared:
         return self.rows.where(F.col("side") == "test")
 
 
-def indexed_pages(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
-    cleaned = clean_pages(pages(spark, folder))
-    labels = fe.label_order(cleaned, "author")
-    return cleaned.withColumn(LABEL, fe.index_column(labels, "author")), labels
+def cleaned_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned pages, stored in the checkpoint folder so that a job cleans and de-duplicates the table once."""
+    return cut_lineage(clean_pages(pages(spark, folder)))
+
+
+def indexed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return fe.with_label_index(cleaned_once(spark, folder), "author", LABEL)
 
 
 def prepare(spark: SparkSession, folder: str, weights=(0.8, 0.2), seed: int = SPLIT_SEED, purpose: str = "split") -> Prepared:
-    rows, labels = indexed_pages(spark, folder)
+    cleaned = cleaned_once(spark, folder)
+    labels = fe.label_order(cleaned, "author")
+    rows = cleaned.withColumn(LABEL, fe.index_column(labels, "author"))
     rows = sa.train_test_split(rows, KEY, weights, seed, purpose=purpose).persist(StorageLevel.MEMORY_AND_DISK)
     return Prepared(rows, labels)
 
@@ -94,13 +99,16 @@ def rebalanced_train(prep: Prepared, rates: dict | None = None) -> DataFrame:
 
 def fit_three(train: DataFrame, cols: list[str] | None = None, depth: int = 20) -> dict:
     cols = cols or MEASURES
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    own = not train.is_cached  # a caller's cache stays the caller's
+    if own:
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
     out = {
         "logistic_regression": mo.fit_pipeline(train, cols, mo.logistic_multinomial(LABEL)),
         "decision_tree": mo.fit_pipeline(train, cols, mo.decision_tree(LABEL, depth)),
         "random_forest": mo.fit_pipeline(train, cols, mo.random_forest(LABEL, 10, depth)),
     }
-    train.unpersist()
+    if own:
+        train.unpersist()
     return out
 
 
@@ -123,7 +131,7 @@ def scribe_class_filter(spark: SparkSession, folder: str, scribe: str = "calder"
 
 
 def scribe_label_index(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     return rows.select(KEY, "author", LABEL)
 
 
@@ -170,7 +178,7 @@ def scribe_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     stored = raw.groupBy("author").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("raw").alias("stage"), "author", F.lit(None).cast("int").alias("label_index"), "rows"
     )
-    cleaned, labels = indexed_pages(spark, folder)
+    cleaned = indexed_pages(spark, folder)
     clean = cleaned.groupBy("author", LABEL).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("clean").alias("stage"), "author", F.col(LABEL).cast("int").alias("label_index"), "rows"
     )
@@ -178,14 +186,14 @@ def scribe_class_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_variance_select(spark: SparkSession, folder: str, threshold: float = 0.0) -> DataFrame:
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     var = fe.variances(rows, MEASURES)
     out = [(c, var[c], bool(var[c] is not None and var[c] > threshold)) for c in MEASURES]
     return spark.createDataFrame(out, "feature string, variance double, kept boolean")
 
 
 def page_mrmr_select(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     picked = fe.mrmr_select(rows, MEASURES, LABEL, n)
     rows.unpersist()
@@ -193,20 +201,25 @@ def page_mrmr_select(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def page_embedding_2d(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     return fe.embed_2d(rows, MEASURES).select(KEY, "x", "y")
 
 
+def incoming_page_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each arriving file's measures lie from those of the stored pages."""
+    return pr.drift(pages(spark, folder).dropDuplicates([KEY]), read_table(spark, folder, "incoming_pages"), "file_name", MEASURES)
+
+
 # ------------------------------------------------------------ sampling jobs
 
 
 def page_undersample(spark: SparkSession, folder: str, seed: int = REBALANCE_SEED) -> DataFrame:
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     return sa.undersample(rows, LABEL, UNDERSAMPLE_FRACTIONS, KEY, seed).select(KEY, LABEL, *MEASURES)
 
 
 def page_oversample(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     return sa.oversample(rows, LABEL, OVERSAMPLE_FACTORS).select(KEY, F.col("copy").cast("int"), LABEL)
 
 
@@ -239,7 +252,7 @@ def _rebalance_report(rows: DataFrame, rates: dict, seed: int) -> DataFrame:
 
 def page_rebalance(spark: SparkSession, folder: str, seed: int = REBALANCE_SEED, output: str | None = None) -> DataFrame:
     """Rebalance in one pass; the rebalanced rows are written for training."""
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     output = output or fresh_dir(spark, "rebalanced_pages")
     sa.rebalance(rows, LABEL, FIXED_RATES, KEY, seed).write.mode("overwrite").parquet(output)
@@ -247,14 +260,14 @@ def page_rebalance(spark: SparkSession, folder: str, seed: int = REBALANCE_SEED,
 
 
 def page_rebalance_to_target(spark: SparkSession, folder: str, target: float = 5000, max_factor: float = 10, seed: int = REBALANCE_SEED) -> DataFrame:
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     rates = sa.rates_to_target(sa.class_sizes(rows, LABEL), target, max_factor)
     return _rebalance_report(rows, rates, seed)
 
 
 def page_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     return sa.train_test_split(rows, KEY, (0.8, 0.2), SPLIT_SEED).select(KEY, "side")
 
 
@@ -262,7 +275,7 @@ def page_shard_export(spark: SparkSession, folder: str, n: int = 4, output: str
     """Four equally weighted shards, each written as its own CSV folder with a header."""
     from vellum.sources.files import csv_sink_sharded
 
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     sharded = sa.split_batches(rows, KEY, n)
     output = output or fresh_dir(spark, "page_shards")
     csv_sink_sharded(sharded.select(*MEASURES, F.col(LABEL).alias("author_num"), "shard"), output, "shard")
@@ -545,7 +558,7 @@ def author_model_save_load(spark: SparkSession, folder: str, model_dir: str | No
 
 
 def author_kmeans_clusters(spark: SparkSession, folder: str, k: int = 12, seed: int = 1) -> DataFrame:
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     return cluster_rows(rows, MEASURES, k, seed).select(KEY, "cluster")
 
@@ -566,7 +579,7 @@ def page_knn_full_features(spark: SparkSession, folder: str, k: int = 2) -> Data
     """Exact k nearest other pages over all ten measures (ties to the smaller sample_id)."""
     from vellum.operators.neighbours import knn
 
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     return knn(rows, KEY, MEASURES, k)
 
 
@@ -575,7 +588,7 @@ def page_knn_approx(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
     candidates, skipping the rounds that would prove exactness. Distances are exact."""
     from vellum.operators.neighbours import knn
 
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     return knn(rows, KEY, MEASURES, k, exact=False)
 
 
@@ -587,7 +600,7 @@ def page_similarity_graph(spark: SparkSession, folder: str, k: int = 2, output:
     from vellum.sources.files import csv_sink, csv_sink_indexed
 
     output = output or fresh_dir(spark, "page_similarity_graph")
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     coords = fe.embed_2d(rows, MEASURES).select(KEY, "x", "y").persist(StorageLevel.MEMORY_AND_DISK)
     nodes = with_row_index(coords, KEY, "index")
     csv_sink_indexed(nodes.select("index", KEY, "x", "y"), f"{output}/nodes")
@@ -749,7 +762,7 @@ def page_neighbour_embedding(spark: SparkSession, folder: str, k: int = 10, roun
     """
     from vellum.operators.neighbours import knn
 
-    rows, _ = indexed_pages(spark, folder)
+    rows = indexed_pages(spark, folder)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     pos = fe.embed_2d(rows, MEASURES).select(KEY, "x", "y")
     spread = pos.agg(F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")).first()

@@ -165,10 +165,11 @@ def test_both_packings_give_back_every_document(odd, tokenizer):
     whole = Counter()
     parts = {}
     for row in packing.packed_rows(odd, tokenizer).collect():
-        assert len(row.input_ids) == packing.CAPACITY
+        input_ids, position_ids = np.frombuffer(row.input_ids, "<u4"), np.frombuffer(row.position_ids, "<u4")
+        assert len(input_ids) == len(position_ids) == packing.CAPACITY
         for key, start, a, b in zip(row.ids, row.starts, row.cumulative_lengths, row.cumulative_lengths[1:]):
-            assert row.position_ids[a:b] == list(range(b - a))
-            parts.setdefault(key, []).append((start, np.array(row.input_ids[a:b], "<u4").tobytes()))
+            assert position_ids[a:b].tolist() == list(range(b - a))
+            parts.setdefault(key, []).append((start, input_ids[a:b].tobytes()))
     for key, pieces in parts.items():
         pieces.sort()
         whole.update([(key, p) for _, p in pieces] if len({s for s, _ in pieces}) < len(pieces) else [(key, b"".join(p for _, p in pieces))])

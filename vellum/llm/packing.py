@@ -80,30 +80,30 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 def packed_rows(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, end: int = END_ID, pad: int = PAD_ID) -> DataFrame:
     """One row per packed sequence.
 
-    ``input_ids`` and ``position_ids`` have ``capacity`` entries, the rest filled
-    with ``pad`` and 0; ``cumulative_lengths`` starts with 0 and ends with the
+    ``input_ids`` and ``position_ids`` are ``capacity`` little-endian unsigned 32-bit
+    numbers each, as bytes that ``numpy.frombuffer`` reads without a copy, the rest
+    filled with ``pad`` and 0; ``cumulative_lengths`` starts with 0 and ends with the
     number of tokens; ``ids`` and ``starts`` say which document each piece comes
     from and how many of its tokens come before the piece.
     """
-    last = np.array([end], "<u4").tobytes()
+    last, counting = np.array([end], "<u4").tobytes(), np.arange(capacity, dtype="<u4")
     names = ["sequence_id", "input_ids", "position_ids", "cumulative_lengths", "ids", "starts"]
 
     def write(pool: list[tuple[object, int, bytes]], first: int, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
         rows = best_fit([len(p[2]) // 4 for p in pool], capacity)
         for at in range(0, len(rows), ROWS_AT_ONCE):
             part = rows[at : at + ROWS_AT_ONCE]
-            ids, places = np.full((len(part), capacity), pad, np.int32), np.zeros((len(part), capacity), np.int32)
+            ids, places = np.full((len(part), capacity), pad, "<u4"), np.zeros((len(part), capacity), "<u4")
             ends = []
             for k, pieces in enumerate(part):
                 ends.append(np.cumsum([0, *(len(pool[p][2]) // 4 for p in pieces)]).tolist())
                 ids[k, : ends[-1][-1]] = np.frombuffer(b"".join([pool[p][2] for p in pieces]), "<u4")
                 for a, b in zip(ends[-1], ends[-1][1:]):
-                    places[k, a:b] = np.arange(b - a)
-            steps = pa.array(np.arange(len(part) + 1, dtype=np.int32) * capacity)
+                    places[k, a:b] = counting[: b - a]
             columns = [
                 pa.array(np.arange(len(part)) + (first + at)),
-                pa.ListArray.from_arrays(steps, pa.array(ids.ravel())),
-                pa.ListArray.from_arrays(steps, pa.array(places.ravel())),
+                pa.array([row.tobytes() for row in ids], pa.binary()),
+                pa.array([row.tobytes() for row in places], pa.binary()),
                 pa.array(ends, pa.list_(pa.int32())),
                 pa.array([[pool[p][0] for p in pieces] for pieces in part], pa.list_(kind)),
                 pa.array([[pool[p][1] for p in pieces] for pieces in part], pa.list_(pa.int64())),
@@ -124,5 +124,5 @@ def packed_rows(documents: DataFrame, tokenizer: str, key: str = "doc_id", text:
         yield from write(pool, first, kind)
 
     kind = documents.schema[key].dataType.simpleString()
-    fields = f"sequence_id bigint, input_ids array<int>, position_ids array<int>, cumulative_lengths array<int>, ids array<{kind}>, starts array<bigint>"
+    fields = f"sequence_id bigint, input_ids binary, position_ids binary, cumulative_lengths array<int>, ids array<{kind}>, starts array<bigint>"
     return map_batches(documents.select(key, text), run, fields)

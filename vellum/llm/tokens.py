@@ -41,16 +41,15 @@ class WordTokenizer:
 
     def _learn(self, words: set[bytes]) -> None:
         """Add the ids of new words; a final stop or comma after a letter or digit is a token of its own."""
-        bare = {w[:-1] if w[-1:] in b".," and w[-2:-1].isalnum() else w for w in words}
-        bare = [w for w in bare | {b".", b","} if w not in self.known]
+        ended = [w for w in words if w.endswith((b".", b",")) and w[-2:-1].isalnum()]
+        bare = words.difference(ended) | {w[:-1] for w in ended} | {b".", b","}
+        bare = list(bare - self.known.keys())
         plain = [w.decode().lower().isalpha() for w in bare]
         self._plain([w for w, p in zip(bare, plain) if p])
         rest = [w for w, p in zip(bare, plain) if not p]
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, encoded))
-        for w in words:
-            if w not in self.known:
-                self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""

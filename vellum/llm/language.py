@@ -30,6 +30,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 LONGEST = 3
 SAMPLE_ROWS = 4000
+SAMPLE_SLICES = 64
 SCALE = 20.0
 POSITIONS_AT_ONCE = 1 << 19
 EPOCHS = 3
@@ -126,8 +127,10 @@ def sample(documents: DataFrame, key: str, text: str, label: str, size: int = SA
     languages = rows.select("label").distinct().count()
     if not languages:
         return []
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.select("id", "label").withColumn("place", F.row_number().over(order)).where(F.col("place") <= max(1, size // languages))
+    chosen = rows.select("id", "label", F.pmod(F.xxhash64("id"), F.lit(SAMPLE_SLICES)).alias("slice"))
+    for group in (["label", "slice"], ["label"]):  # a language with most of the rows is ranked in slices first
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max(1, size // languages))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
@@ -225,6 +226,18 @@ def test_licences_in_lines_and_whole_texts(spark, odd):
     assert [(r.line, r.dice) for r in found.collect() if r.doc_id == 1] == [(1, 0.75)]
 
 
+def test_licence_notices_wrapped_inside_longer_texts(spark):
+    code = [f"value_{k} = compute(value_{k - 1}, {k})" for k in range(60)]
+    rows, want = [], []
+    for k, (name, notice) in enumerate(t for t in licenses.TEMPLATES if 100 < len(t[1]) < 2000):
+        comment = [f"# {line}" for line in textwrap.wrap(notice, 76)]
+        rows.append((k, "\n".join(["#!/bin/sh", *comment, *code, *comment, *comment])))
+        want += [(k, line, name, 1.0) for line in (1, 61 + len(comment), 61 + 2 * len(comment))]
+    rows.append((100, "In this long line, the text says that it is released under the MIT license. " + PROSE[0]))
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, found.collect())) == [*want, (100, 0, "MIT", 1.0)]
+
+
 def test_language_model_beats_word_frequencies(spark, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 12)  # the rest goes by the join
     rng = random.Random(6)

@@ -1,14 +1,16 @@
-"""Licence scan: which licence a document, or a line in it, states.
+"""Licence scan: which licences a document states, and where.
 
 A text's words (lower-cased runs of letters and digits) give a set of word
 bigrams, and so does each licence template. Their Dice coefficient says how
-alike they are: 2 * common / (own + template's). Sets of very different size
-can't reach ``LEAST_DICE``, so a template is compared only with texts whose
-number of words lies within the bounds that follow from it. All of it runs as
-built-in SQL functions.
-
-Null, empty and one-word texts match nothing; of templates that tie, the one
-with the greatest id is reported.
+alike they are: 2 * common / (own + template's). A statement is a run of words,
+over any number of lines, that reaches ``LEAST_DICE``. Such a run holds at
+least the share least / (2 - least) of the template's bigrams, so only texts
+that hold that many are searched. All of it runs as built-in SQL functions.
+
+Of runs that overlap, the one with the greatest lead over the least likeness,
+counted in bigrams, is reported: a long notice before a short one within it.
+Of templates that tie, the one with the greatest id is reported. Null, empty
+and one-word texts match nothing.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from vellum.llm.batches import free_name
 
 LEAST_DICE = 0.8
 
+# The notices of the GNU licences differ in these places only.
+GNU_NOTICES = [("GPL", "", "3"), ("GPL", "", "2"), ("LGPL", "Lesser ", "3"), ("LGPL", "Lesser ", "2.1"), ("AGPL", "Affero ", "3")]
 # SPDX identifier and wording: usual one-line notices, then standard texts and file headers.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -59,10 +63,13 @@ TEMPLATES = [
         'writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
         "either express or implied. See the License for the specific language governing permissions and limitations under the License.",
     ),
-    (
-        "GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    *(
+        (
+            f"{name}-{version}.0-or-later".replace(".1.0", ".1"),
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published "
+            f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        )
+        for name, kind, version in GNU_NOTICES
     ),
 ]
 
@@ -72,39 +79,101 @@ def words_of(text: Column) -> Column:
 
 
 def bigrams_of(words: Column) -> Column:
-    """The distinct pairs of neighbouring words, of two words at least."""
+    """A 64-bit hash of each pair of neighbouring words, in order."""
     followers = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), followers, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), followers, lambda a, b: F.xxhash64(a, b))
+
+
+def once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with more columns, computed once even where filters and several others use them."""
+    for name, column in columns.items():
+        df = df.select("*", F.explode(F.array(column)).alias(name))
+    return df
+
+
+def among(hashes: set[int]) -> str:
+    return f"in ({', '.join(f'{h}L' for h in sorted(hashes))})"
+
+
+def apart(runs: Column) -> Column:
+    """Of structs that begin with their rank and have ``first`` and ``last``: the greatest ones that don't overlap."""
+    overlap = lambda a, b: (a["first"] <= b["last"]) & (b["first"] <= a["last"])
+    add = lambda kept, run: F.when(F.exists(kept, lambda k: overlap(k, run)), kept).otherwise(F.concat(kept, F.array(run)))
+    return F.aggregate(F.sort_array(runs, asc=False), F.slice(runs, 1, 0), add)
+
 
+def shared_with(license: str, hashes: list[int], least: float) -> Column:
+    """A template and the bigrams that a text (column ``marks``) shares with it; those are null where too few for a statement."""
+    distinct = len(set(hashes))
+    own = F.when(F.size("marks") >= needed(distinct, least), F.expr(f"filter(marks, m -> m.bigram {among(set(hashes))})"))
+    return F.struct(F.lit(license).alias("license"), F.lit(len(hashes)).alias("size"), F.lit(distinct).alias("distinct"), own.alias("own"))
 
-def template_table(spark: SparkSession, templates: list[tuple[str, str]], least: float) -> tuple[Column, float, float]:
-    """The templates as one constant (id, bigrams, and the bounds on a text's number of words), and the outer bounds."""
-    rows = spark.createDataFrame(templates, "license string, text string").select("license", words_of(F.col("text")).alias("words"))
-    rows = rows.select("license", F.size("words").alias("n"), bigrams_of(F.col("words")).alias("bigrams")).collect()
-    low, high = least / (2 - least), (2 - least) / least
-    known = [F.struct(F.lit(r["license"]).alias("license"), F.lit(r["bigrams"]).alias("bigrams"), F.lit(r["n"] * low).alias("least"), F.lit(r["n"] * high).alias("most")) for r in rows]
-    return F.array(*known), max(2.0, min(r["n"] for r in rows) * low), max(r["n"] for r in rows) * high
+
+def needed(distinct, least: float):
+    return distinct * (least / (2 - least)) - 1e-9
+
+
+def runs_like(template: Column, least: float) -> Column:
+    """The runs in a text (column ``bigrams``) that are alike to one template, given by ``shared_with``.
+
+    A run from one shared bigram to another has the lead 2 * shared - least * own
+    over what the template's size asks for. With the shared ones numbered, that is
+    a difference of two levels, so each run's best begin is the lowest level
+    before its end, no further back than the template has bigrams.
+    """
+    own, size, distinct = template["own"], template["size"], template["distinct"]
+
+    def ending(level: Column, k: Column, levels: Column) -> Column:
+        begin = F.greatest(k - size + 2, F.lit(1))
+        before = F.slice(levels, begin, F.least(k + 1, size))
+        first = F.element_at(own, (begin + F.array_position(before, F.array_min(before)) - 1).cast("int"))
+        return F.struct((level - F.array_min(before) + 2 - least - least * distinct).alias("lead"), first["at"].alias("first"), own[k]["at"].alias("last"))
+
+    def judged(run: Column) -> Column:
+        held = F.array_distinct(F.slice("bigrams", run["first"] + 1, run["last"] - run["first"] + 1))
+        shared, both = F.size(F.array_intersect(held, own["bigram"])), F.size(held) + distinct
+        values = {"lead": 2 * shared - least * both, "dice": 2 * shared / both, "license": template["license"], "first": run["first"], "last": run["last"]}
+        values |= {"size": size, "distinct": distinct, "shared": F.array_distinct(own["bigram"])}
+        return F.struct(*(v.alias(n) for n, v in values.items()))
+
+    levels = F.transform(own, lambda m, k: 2.0 * k - least * m["at"])
+    ends = F.transform(F.array(levels), lambda l: F.filter(F.transform(l, lambda x, k: ending(x, k, l)), lambda e: e["lead"] > -1e-6))[0]
+    return F.filter(F.transform(apart(ends), judged), lambda run: run["dice"] >= least)
 
 
 def scan(documents: DataFrame, text: str = "text", templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
     """Rows of ``documents`` without their text, once for each licence statement found.
 
-    Added are ``line`` (from 0; null if the text as a whole is the licence),
-    ``license`` and ``dice``.
+    Added are ``line`` (in which the statement begins, from 0; null if the text
+    as a whole is the licence), ``license`` and ``dice``: that of the whole text
+    or else the whole line where it is alike, otherwise that of the run of words.
     """
     others = [c for c in documents.columns if c != text]
     names = [free_name(documents, n) for n in ("line", "license", "dice")]
-    known, fewest, most = template_table(documents.sparkSession, templates, least)
-    lines = F.transform(F.split(F.col(text), "\n"), words_of)
-    # Place 0 is the text as a whole, empty if it has one line only; line n follows at n + 1.
-    parts = F.transform(F.array(lines), lambda l: F.concat(F.array(F.when(F.size(l) > 1, F.flatten(l)).otherwise(F.array().cast("array<string>"))), l))[0]
-    sets = F.transform(parts, lambda w: F.struct(F.size(w).alias("n"), F.when(F.size(w).between(fewest, most), bigrams_of(w)).alias("bigrams")))
+    known = documents.sparkSession.createDataFrame(templates, "license string, text string").select("license", bigrams_of(words_of(F.col("text"))).alias("bigrams")).collect()
+    known = [(r["license"], r["bigrams"]) for r in known if r["bigrams"]]
+    fewest = needed(min(len(set(b)) for _, b in known), least)
+
     kept = F.struct(*(F.col(f"`{c}`") for c in others)) if others else F.lit(None)
-    near = F.filter(known, lambda t: F.col("part.n").between(t["least"], t["most"]))
-    common = lambda t: F.size(F.array_intersect("part.bigrams", t["bigrams"]))
-    scored = F.transform(near, lambda t: F.struct((2 * common(t) / (F.size("part.bigrams") + F.size(t["bigrams"]))).alias("dice"), t["license"].alias("license")))
-    best = F.slice(F.sort_array(F.filter(scored, lambda s: s["dice"] >= least), asc=False), 1, 1)
-    found = documents.where(F.col(text).isNotNull()).select(kept.alias("row"), F.posexplode(sets).alias("place", "part")).where("part.bigrams is not null")
-    found = found.select("row", F.when(F.col("place") > 0, F.col("place") - 1).alias("line"), F.inline(best))
+    found = once(documents.where(F.col(text).isNotNull()).select(kept.alias("row"), F.col(text).alias("text")), bigrams=bigrams_of(words_of(F.col("text"))))
+    marks = F.expr(f"filter(transform(bigrams, (b, i) -> if(b {among({h for _, b in known for h in b})}, struct(i as at, b as bigram), null)), m -> m is not null)")
+    found = once(found, marks=marks).where(F.size("marks") >= fewest)
+    enough = lambda t: F.size(F.array_distinct(t["own"]["bigram"])) >= needed(t["distinct"], least)
+    found = once(found, near=F.filter(F.array(*(shared_with(*t, least) for t in known)), enough)).where(F.size("near") > 0)
+    found = once(found, runs=F.flatten(F.transform("near", lambda t: runs_like(t, least)))).where(F.size("runs") > 0)
+    found = once(found, lines=F.transform(F.split("text", "\n"), words_of))
+    found = once(found, line_of=F.flatten(F.transform("lines", lambda l, k: F.array_repeat(k, F.size(l)))))
+
+    def dice(bigrams: Column, run: Column) -> Column:
+        return 2 * F.size(F.array_intersect(bigrams, run["shared"])) / (F.size(F.array_distinct(bigrams)) + run["distinct"])
+
+    def placed(run: Column) -> Column:
+        line, last = F.col("line_of")[run["first"]], F.col("line_of")[run["last"] + 1]
+        whole = F.when((F.size("lines") > 1) & (F.size("bigrams") <= run["size"] * (2 - least) / least), dice(F.col("bigrams"), run))
+        alone = F.when(line == last, dice(bigrams_of(F.col("lines")[line]), run))
+        likeness = F.when(whole >= least, whole).when(alone >= least, alone).otherwise(run["dice"])
+        return F.struct(F.when(F.coalesce(whole < least, F.lit(True)), line).alias("line"), run["license"].alias("license"), likeness.alias("dice"))
+
+    found = found.select("row", F.inline(F.transform(apart(F.col("runs")), placed)))
     fields = [F.col("row").getField(c).alias(c) for c in others]
     return found.select(*fields, *(F.col(c).alias(n) for c, n in zip(("line", "license", "dice"), names)))

@@ -125,6 +125,20 @@ def test_surrogates_keep_form_and_identity(spark, odd):
     assert re.match("Herr [А-Я][а-я]+ор [А-Я][а-я]+ met", new[21]) and surrogates._iban_is_valid(new[21].split(", ")[1])
 
 
+def test_phone_numbers_in_all_usual_groupings():
+    # Made up for the test.
+    numbers = ["+14155550123", "4155550123", "01 23 45 67 89", "+33 1 23 45 67 89", "+33 (0)1 23 45 67 89", "01.23.45.67.89", "0123456789", "01\u00a023\u00a045\u00a067\u00a089"]
+    numbers += ["+4930123456", "030 12345678", "612 34 56 78", "91 123 45 67", "0033123456789", "+1 (415) 555-0123", "555-010-1234"]
+    for number in numbers:
+        for text in (f"Call {number}.", f"{number}, 10.0.0.7", f"tel:{number} 10.0.0.7"):
+            assert number in [v for k, v in surrogates.entities(text) if k in ("phone", "card")], text
+        new = surrogates.surrogate(b"key", "phone", number)
+        assert new != number and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", number)
+    assert surrogates.surrogate(b"key", "phone", "+14155550123")[:2] == "+1" and surrogates.surrogate(b"key", "phone", "+33123456789")[:3] == "+33"
+    for other in ("2021-03-04 12:30", "01-02-2021 12:30", "01.02.2021", "1712345678", "0.4155550123", "10 20 30 40 50", "2147483647", "+10 000 000", "3500000000"):
+        assert surrogates.entities(f"On {other} there") == [], other
+
+
 def test_surrogates_never_collide(spark):
     rows = [("ip", f"10.0.{a}.{b}") for a in range(12) for b in range(250)] + [("phone", f"555-{k:04d}") for k in range(900)]
     found = spark.createDataFrame(rows, "kind string, value string")

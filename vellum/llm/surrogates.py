@@ -38,13 +38,26 @@ SCRIPTS = {
     "CYRILLIC": ("бвгдзклмнпрст", "аеиоу", {"m": "ор", "f": "ия"}),
     "GREEK": ("βγδζκλμνπρστφ", "αειου", {"m": "ος", "f": "ια"}),
 }
+_GAP = r"[ \u00a0\u202f./()-]{0,2}"
+# Phone numbers by their number of digits: grouped as in 555-010-1234, international, with a leading 0 (in pairs or not), Spanish, and without gaps.
+PHONES = [
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])",
+    rf"\+(?:1(?:{_GAP}\d){{10}}|3[34](?:{_GAP}0\))?(?:{_GAP}\d){{9}}|[2-9](?:{_GAP}\d){{8,14}})(?![\w-])",
+    r"0[1-9](?P<pairs>[   ./-])\d\d(?:(?P=pairs)\d\d){3}(?![\w-]|[:,]\d)",
+    r"0(?=\d{1,4}(?P<gap>[   ./-])\d)(?:(?P=gap)?\d){8,11}(?![\w-]|[:,]\d)",
+    r"[6-9]\d(?:\d(?P<by>[ \u00a0\u202f.-])\d\d|(?P<to>[ \u00a0\u202f.-])\d{3})(?:[ \u00a0\u202f.-]\d\d){2}(?![\w-]|[.,:]\d)",
+    # The greatest 32-bit numbers look like North American ones.
+    r"(?<![.,-])(?!2147483647|4294967295)(?:00[1-9]\d{7,13}|0[1-9]\d{7,9}|1?[2-9]\d\d[2-9]\d{6})(?![\w-]|[.,]\d)",
+]
+# Country codes of one and two digits; all others have three.
+COUNTRY = r"\+(?:\d{1,3}(?=[^\d])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 PATTERNS = {
     "mail": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "secret": r"(?i:\b(?:api[_-]?key|access[_-]?key|token|secret|password|passwd)\b\s*[:=]\s*[\"']?)(?P<value>[A-Za-z0-9+/_=-]{8,})",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])",
+    "phone": r"(?<![\w+])(?:" + "|".join(PHONES) + ")",
     "person": r"\b(?P<title>" + "|".join(GENDER) + r")\b\.? (?P<names>[^\W\d_a-zß-ÿ][^\W\d_]+(?: [^\W\d_a-zß-ÿ][^\W\d_]+)?)",
 }
 _FIND = {kind: re.compile(p) for kind, p in PATTERNS.items()}
@@ -57,7 +70,8 @@ def entities(text: str) -> list[tuple[str, str]]:
     """Distinct (kind, value) found in a text, in order of their first place; earlier kinds of ``PATTERNS`` win overlaps."""
     taken, found = [], []
     for kind, pattern in _FIND.items():
-        for m in pattern.finditer(text):
+        free = _without(taken, text) if kind == "phone" else text  # a number next to it is not part of it
+        for m in pattern.finditer(free):
             group = "names" if kind == "person" else "value" if kind == "secret" else 0
             a, b = m.span(group)
             if any(a < y and x < b for x, y in taken) or kind == "iban" and not _iban_is_valid(m[0]):
@@ -71,6 +85,15 @@ def entities(text: str) -> list[tuple[str, str]]:
     return list(dict.fromkeys((kind, value) for _, kind, value in sorted(found)))
 
 
+def _without(spans: list[tuple[int, int]], text: str) -> str:
+    """The text with null characters in place of the spans."""
+    parts, at = [], 0
+    for a, b in sorted(spans):
+        parts += [text[at:a], "\0" * (b - a)]
+        at = b
+    return "".join([*parts, text[at:]])
+
+
 def _iban_number(value: str) -> int:
     plain = value.replace(" ", "")
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4]))
@@ -132,7 +155,7 @@ def surrogate(secret: bytes, kind: str, value: str, attempt: int = 0) -> str:
         body = value[:2] + "00" + "".join(map(draw.like, value[4:]))
         return body[:2] + f"{98 - _iban_number(body) % 97:02d}" + body[4:]
     if kind == "phone":
-        code = re.match(r"\+\d{1,3}(?=[ .(-])", value)
+        code = re.match(COUNTRY + "|00?(?=[1-9])", value)
         start = code.end() if code else 0
         return value[:start] + "".join(map(draw.like, value[start:]))
     if kind.startswith("name"):

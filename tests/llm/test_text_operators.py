@@ -139,6 +139,18 @@ def test_phone_numbers_in_all_usual_groupings():
         assert surrogates.entities(f"On {other} there") == [], other
 
 
+def test_personal_data_in_digits_of_other_scripts(spark):
+    # Made up for the test: phone, card and address in Arabic, Persian and Devanagari digits, and no other ones.
+    latin = ["+14155550123", "4111 1111 1111 1111", "10.20.30.40", "01 23 45 67 89", "555-010-1234"]
+    rows = [(k, "x " + number.translate({48 + d: zero + d for d in range(10)})) for k, (number, zero) in enumerate((n, z) for n in latin for z in (0x660, 0x6F0, 0x966))]
+    got = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), b"key", count="n").collect()
+    assert len(got) == len(rows)
+    for r in got:
+        old = rows[r.doc_id][1]
+        assert r.n == 1 and r.text != old and not re.search("[0-9]", r.text)
+        assert {ord(c) - int(c) for c in r.text if c.isdecimal()} == {ord(c) - int(c) for c in old if c.isdecimal()}
+
+
 def test_surrogates_never_collide(spark):
     rows = [("ip", f"10.0.{a}.{b}") for a in range(12) for b in range(250)] + [("phone", f"555-{k:04d}") for k in range(900)]
     found = spark.createDataFrame(rows, "kind string, value string")

@@ -43,8 +43,8 @@ _GAP = r"[ \u00a0\u202f./()-]{0,2}"
 PHONES = [
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])",
     rf"\+(?:1(?:{_GAP}\d){{10}}|3[34](?:{_GAP}0\))?(?:{_GAP}\d){{9}}|[2-9](?:{_GAP}\d){{8,14}})(?![\w-])",
-    r"0[1-9](?P<pairs>[   ./-])\d\d(?:(?P=pairs)\d\d){3}(?![\w-]|[:,]\d)",
-    r"0(?=\d{1,4}(?P<gap>[   ./-])\d)(?:(?P=gap)?\d){8,11}(?![\w-]|[:,]\d)",
+    r"0[1-9](?P<pairs>[ \u00a0\u202f./-])\d\d(?:(?P=pairs)\d\d){3}(?![\w-]|[:,]\d)",
+    r"0(?=\d{1,4}(?P<gap>[ \u00a0\u202f./-])\d)(?:(?P=gap)?\d){8,11}(?![\w-]|[:,]\d)",
     r"[6-9]\d(?:\d(?P<by>[ \u00a0\u202f.-])\d\d|(?P<to>[ \u00a0\u202f.-])\d{3})(?:[ \u00a0\u202f.-]\d\d){2}(?![\w-]|[.,:]\d)",
     # The greatest 32-bit numbers look like North American ones.
     r"(?<![.,-])(?!2147483647|4294967295)(?:00[1-9]\d{7,13}|0[1-9]\d{7,9}|1?[2-9]\d\d[2-9]\d{6})(?![\w-]|[.,]\d)",
@@ -60,17 +60,19 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:" + "|".join(PHONES) + ")",
     "person": r"\b(?P<title>" + "|".join(GENDER) + r")\b\.? (?P<names>[^\W\d_a-zß-ÿ][^\W\d_]+(?: [^\W\d_a-zß-ÿ][^\W\d_]+)?)",
 }
+_OTHER_DIGIT = re.compile(r"[^\D0-9]")
 _FIND = {kind: re.compile(p) for kind, p in PATTERNS.items()}
 # What every text with an entity holds; the texts without it are never looked at again.
-SUSPECT = r"[0-9@]|(?i:key|token|secret|passw)|\b(?:" + "|".join(GENDER) + r")\b"
+SUSPECT = r"[\p{Nd}@]|(?i:key|token|secret|passw)|\b(?:" + "|".join(GENDER) + r")\b"
 FOUND = "array<struct<kind:string,value:string>>"
 
 
 def entities(text: str) -> list[tuple[str, str]]:
     """Distinct (kind, value) found in a text, in order of their first place; earlier kinds of ``PATTERNS`` win overlaps."""
     taken, found = [], []
+    plain = _with_plain_digits(text)
     for kind, pattern in _FIND.items():
-        free = _without(taken, text) if kind == "phone" else text  # a number next to it is not part of it
+        free = _without(taken, plain) if kind == "phone" else plain  # a number next to it is not part of it
         for m in pattern.finditer(free):
             group = "names" if kind == "person" else "value" if kind == "secret" else 0
             a, b = m.span(group)
@@ -81,10 +83,20 @@ def entities(text: str) -> list[tuple[str, str]]:
                 *given, family = m["names"].split(" ")
                 found += [(a, "name-" + GENDER[m["title"]], g) for g in given] + [(a, "name", family)]
             else:
-                found.append((a, kind, m[group]))
+                found.append((a, kind, text[a:b]))
     return list(dict.fromkeys((kind, value) for _, kind, value in sorted(found)))
 
 
+def _with_plain_digits(text: str) -> str:
+    return _OTHER_DIGIT.sub(lambda m: str(int(m[0])), text)
+
+
+def _digits_like(digit: str, text: str) -> str:
+    """The text with its digits 0-9 in the script of ``digit``."""
+    zero = ord(digit) - int(digit)
+    return "".join(chr(zero + int(c)) if c.isdecimal() else c for c in text)
+
+
 def _without(spans: list[tuple[int, int]], text: str) -> str:
     """The text with null characters in place of the spans."""
     parts, at = [], 0
@@ -143,19 +155,19 @@ def surrogate(secret: bytes, kind: str, value: str, attempt: int = 0) -> str:
         first, dot, last = host.rpartition(".")
         return "".join(map(draw.like, name)) + "@" + "".join(map(draw.like, first)) + dot + last
     if kind == "ip":
-        return ".".join(str(1 + draw.below(254)) for _ in range(4))
+        return _digits_like(value[0], ".".join(str(1 + draw.below(254)) for _ in range(4)))
     if kind == "card":
-        places = [k for k, c in enumerate(value) if c.isdigit()]
+        places = [k for k, c in enumerate(value) if c.isdecimal()]
         digits = [int(value[0])] + [draw.below(10) for _ in places[1:]]
         while (_luhn(digits) == 0) != (_luhn([int(value[k]) for k in places]) == 0):
             digits[-1] = (digits[-1] + 1) % 10
-        new = dict(zip(places, map(str, digits)))
+        new = dict(zip(places, _digits_like(value[0], "".join(map(str, digits)))))
         return "".join(new.get(k, c) for k, c in enumerate(value))
     if kind == "iban":
         body = value[:2] + "00" + "".join(map(draw.like, value[4:]))
         return body[:2] + f"{98 - _iban_number(body) % 97:02d}" + body[4:]
     if kind == "phone":
-        code = re.match(COUNTRY + "|00?(?=[1-9])", value)
+        code = re.match(COUNTRY + "|00?(?=[1-9])", _with_plain_digits(value))
         start = code.end() if code else 0
         return value[:start] + "".join(map(draw.like, value[start:]))
     if kind.startswith("name"):

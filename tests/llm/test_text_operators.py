@@ -264,6 +264,14 @@ def test_licence_notices_wrapped_inside_longer_texts(spark):
     assert sorted(map(tuple, found.collect())) == [*want, (100, 0, "MIT", 1.0)]
 
 
+def test_full_licence_texts(spark):
+    full = [t for t in licenses.TEMPLATES if "\n" in t[1]]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0", "Artistic-1.0-Perl", "GFDL-1.3"} <= {name for name, _ in full}
+    rows = [(k, "Copyright 2020 A. Holder\n\n" + text) for k, (_, text) in enumerate(full)] + [(100 + k, f"{PROSE[0]}\n" * 3000 + text) for k, (_, text) in enumerate(full)]
+    found = {r.doc_id: (r.line, r.license) for r in licenses.scan(spark.createDataFrame(rows, "doc_id bigint, text string")).collect() if r.dice > 0.95}
+    assert found == {k: (None, name) for k, (name, _) in enumerate(full)} | {100 + k: (3000 + text[: re.search(r"\w", text).start()].count("\n"), name) for k, (name, text) in enumerate(full)}
+
+
 def test_language_model_beats_word_frequencies(spark, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 12)  # the rest goes by the join
     rng = random.Random(6)

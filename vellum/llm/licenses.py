@@ -15,6 +15,8 @@ and one-word texts match nothing.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ LEAST_DICE = 0.8
 
 # The notices of the GNU licences differ in these places only.
 GNU_NOTICES = [("GPL", "", "3"), ("GPL", "", "2"), ("LGPL", "Lesser ", "3"), ("LGPL", "Lesser ", "2.1"), ("AGPL", "Affero ", "3")]
-# SPDX identifier and wording: usual one-line notices, then standard texts and file headers.
+# SPDX identifier and wording: usual one-line notices, then standard texts and file headers, then the full texts.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -71,6 +73,7 @@ TEMPLATES = [
         )
         for name, kind, version in GNU_NOTICES
     ),
+    *((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in sorted(files("vellum.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name)),
 ]
 
 
@@ -123,11 +126,18 @@ def runs_like(template: Column, least: float) -> Column:
     """
     own, size, distinct = template["own"], template["size"], template["distinct"]
 
-    def ending(level: Column, k: Column, levels: Column) -> Column:
+    def may_end(m: Column, k: Column) -> Column:
+        """Whether the next bigram isn't shared, and enough of those before are, within the greatest length."""
+        fewest = F.ceil(needed(distinct, least)).cast("int")
+        return F.coalesce(F.get(own, k + 1)["at"] > m["at"] + 1, F.lit(True)) & F.coalesce(F.get(own, k - fewest + 1)["at"] > m["at"] - 2 * size / least + distinct, F.lit(False))
+
+    def ending(k: Column, levels: Column) -> Column:
         begin = F.greatest(k - size + 2, F.lit(1))
-        before = F.slice(levels, begin, F.least(k + 1, size))
-        first = F.element_at(own, (begin + F.array_position(before, F.array_min(before)) - 1).cast("int"))
-        return F.struct((level - F.array_min(before) + 2 - least - least * distinct).alias("lead"), first["at"].alias("first"), own[k]["at"].alias("last"))
+        before = F.transform(F.array(F.slice(levels, begin, F.least(k + 1, size))), lambda b: F.struct(F.array_min(b).alias("level"), b.alias("all")))
+        lowest = F.transform(before, lambda b: F.struct(b["level"].alias("level"), F.array_position(b["all"], b["level"]).alias("place")))
+        first = lambda b: F.element_at(own, (begin + b["place"] - 1).cast("int"))["at"]
+        lead = lambda b: F.element_at(levels, k + 1) - b["level"] + 2 - least - least * distinct
+        return F.transform(lowest, lambda b: F.struct(lead(b).alias("lead"), first(b).alias("first"), own[k]["at"].alias("last")))[0]
 
     def judged(run: Column) -> Column:
         held = F.array_distinct(F.slice("bigrams", run["first"] + 1, run["last"] - run["first"] + 1))
@@ -137,7 +147,8 @@ def runs_like(template: Column, least: float) -> Column:
         return F.struct(*(v.alias(n) for n, v in values.items()))
 
     levels = F.transform(own, lambda m, k: 2.0 * k - least * m["at"])
-    ends = F.transform(F.array(levels), lambda l: F.filter(F.transform(l, lambda x, k: ending(x, k, l)), lambda e: e["lead"] > -1e-6))[0]
+    places = F.filter(F.transform(own, lambda m, k: F.when(may_end(m, k), k)), lambda k: k.isNotNull())
+    ends = F.transform(F.array(levels), lambda l: F.filter(F.transform(places, lambda k: ending(k, l)), lambda e: e["lead"] > -1e-6))[0]
     return F.filter(F.transform(apart(ends), judged), lambda run: run["dice"] >= least)
 
 

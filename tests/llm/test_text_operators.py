@@ -108,6 +108,11 @@ def test_languages_of_held_out_sentences(spark, odd):
     assert language.train(odd.selectExpr("doc_id", "text", "row as lang")).predict(["a"]) == (["und"], [0.0])
 
 
+def test_language_filter_needs_labels(odd):
+    with pytest.raises(ValueError, match="label"):
+        language.keep_recognised(odd.selectExpr("doc_id", "text", "row as lang"))
+
+
 def test_surrogates_keep_form_and_identity(spark, odd):
     # Invented people, addresses and numbers.
     text = "Frau Anna Meier (anna.meier@mail.example.com, +49 (030) 555-0101) paid with 4111 1111 1111 1111 from 10.0.0.7. Meier left. token = 'ab12cd34ef56'"

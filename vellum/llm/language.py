@@ -210,7 +210,13 @@ def accepted(name: str, score: str, least: float) -> Column:
 
 
 def keep_recognised(documents: DataFrame, least: float = 0.3, **columns: str) -> DataFrame:
-    """The documents whose language the classifier, trained on their own labels, recognises; unchanged."""
+    """The documents whose language the classifier, trained on their own labels, recognises; unchanged.
+
+    Without any labelled text there is nothing to learn from: a ``ValueError``.
+    """
     names = (free_name(documents, "language_found"), free_name(documents, "language_score"))
-    marked = identify(documents, train(documents, **columns), columns.get("text", "text"), names=names)
+    model = train(documents, **columns)
+    if not model.languages and not documents.isEmpty():
+        raise ValueError("no document has both a text and a language label to learn from")
+    marked = identify(documents, model, columns.get("text", "text"), names=names)
     return marked.where(accepted(*names, least)).drop(*names)

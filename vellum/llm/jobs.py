@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import bestfit, decontaminate, edit_survival, language, language_model, licenses, packing, simhash, surrogates
+from vellum.llm import bestfit, collisions, decontaminate, edit_survival, language, language_model, lexical, licenses, packing, simhash, surrogates, whitening
 from vellum.llm.batches import id_remainder
+from vellum.llm.vectors import is_whole
 from vellum.session import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -92,3 +93,35 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    found = lexical.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every row whose id is divisible by 20."""
+    found = collisions.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on up to eight whitened components, learned from whole-number entries, with its squared deviation."""
+    scaled = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    vectors = read_table(spark, folder, "embeddings").where(is_whole("embedding")).select("vec_id", scaled.alias("x"))
+    model = whitening.fit(vectors, "x")
+    sums = F.lit([int(s) for s in model.sums]).cast("array<bigint>")
+    apart = F.zip_with("x", sums, lambda x, s: F.lit(model.rows).cast("bigint") * x - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: total + d * d)
+    explained = F.lit([float(e) for e in model.explained]).cast("array<double>")
+    return whitening.whiten(vectors, model, "x").select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.rows).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.error).alias("identity_error"),
+    )

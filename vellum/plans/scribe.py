@@ -29,6 +29,7 @@ from vellum.operators import models as mo
 from vellum.operators import profile as pr
 from vellum.operators import sampling as sa
 from vellum.operators.clean import filter_class, filter_outliers
+from vellum.operators.neighbour_graph import approximate_knn
 from vellum.session import cut_lineage, fresh_dir, read_table
 
 MEASURES = [f"f{i}" for i in range(1, 11)]
@@ -584,12 +585,8 @@ def page_knn_full_features(spark: SparkSession, folder: str, k: int = 2) -> Data
 
 
 def page_knn_approx(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
-    """Approximate k nearest pages: a page stops at the first grid probe that yields k
-    candidates, skipping the rounds that would prove exactness. Distances are exact."""
-    from vellum.operators.neighbours import knn
-
-    rows = indexed_pages(spark, folder)
-    return knn(rows, KEY, MEASURES, k, exact=False)
+    """Approximate k nearest pages over all ten measures, from a neighbour graph that improves itself. Distances are exact."""
+    return approximate_knn(indexed_pages(spark, folder), KEY, MEASURES, k)
 
 
 def page_similarity_graph(spark: SparkSession, folder: str, k: int = 2, output: str | None = None) -> DataFrame:
@@ -760,13 +757,11 @@ def page_neighbour_embedding(spark: SparkSession, folder: str, k: int = 10, roun
     starting variance so the layout does not shrink. Neighbourhoods of the full
     space are kept better than by the principal axes alone.
     """
-    from vellum.operators.neighbours import knn
-
     rows = indexed_pages(spark, folder)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     pos = fe.embed_2d(rows, MEASURES).select(KEY, "x", "y")
     spread = pos.agg(F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")).first()
-    edges = knn(rows, KEY, MEASURES, k, exact=False).select(F.col("src").alias(KEY), "dst")
+    edges = approximate_knn(rows, KEY, MEASURES, k).select(F.col("src").alias(KEY), "dst")
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     pos = pos.persist(StorageLevel.MEMORY_AND_DISK)
     from vellum.session import cut_lineage

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from vellum.llm import bestfit, decontaminate, digests, edit_survival, language, language_model, licenses, packing, simhash, surrogates, token_files
+from vellum.llm import bestfit, decontaminate, digests, edit_survival, language, language_model, licenses, packing, recurrent, simhash, surrogates, token_files
 from vellum.llm.tokens import WordTokenizer
 
 SCHEMA = "doc_id bigint, text string, hits string, row string"
@@ -277,6 +277,65 @@ def test_full_licence_texts(spark):
     assert found == {k: (None, name) for k, (name, _) in enumerate(full)} | {100 + k: (3000 + text[: re.search(r"\w", text).start()].count("\n"), name) for k, (name, text) in enumerate(full)}
 
 
+def random_model(seed):
+    rng = np.random.default_rng(seed)
+    w = recurrent.initial(rng.integers(1, 99, recurrent.HEAD).astype(float), rng.integers(1, 99, recurrent.TAIL_CLASSES).astype(float))
+    return rng, {name: x + rng.standard_normal(x.shape).astype(np.float32) * 0.3 for name, x in w.items()}
+
+
+def plain_score(w, ids):
+    """One document, word by word."""
+    size, per, head = recurrent.STATE, recurrent.WORDS_PER_CLASS, recurrent.HEAD
+    softmax = lambda x: np.exp(x - x.max()) / np.exp(x - x.max()).sum()
+    h, total = np.zeros(size), 0.0
+    for i in ids:
+        group = i // per if i < head else i - head + recurrent.HEAD_CLASSES
+        total += np.log(softmax(h @ w["classes"] + w["class_bias"])[group])
+        if i < head:
+            total += np.log(softmax(h @ w["words"][group] + w["word_bias"][group])[i % per])
+        a, b = w["inputs"][i], h @ w["state"]
+        gates = 1 / (1 + np.exp(-(a + b)[: 2 * size]))
+        new = np.tanh(a[2 * size :] + gates[size:] * b[2 * size :])
+        h = new + gates[:size] * (h - new)
+    return total
+
+
+def test_model_scores_equal_a_plain_loop():
+    rng, w = random_model(7)
+    documents = [rng.integers(0, recurrent.HEAD + recurrent.TAIL_CLASSES, n) for n in (1, 3, 40, 41, 500, 1, 90)]
+    assert recurrent.score(w, documents) == pytest.approx([plain_score(w, d) for d in documents], rel=1e-4)
+
+
+def test_model_slopes_equal_differences():
+    rng, w = random_model(8)
+    ids, going_on = rng.integers(0, recurrent.HEAD + recurrent.TAIL_CLASSES, (6, 4)), (rng.random((6, 4)) > 0.2).astype(np.float32)
+    h = rng.standard_normal((4, recurrent.STATE)).astype(np.float32)
+    slopes, _ = recurrent.slopes_of(w, ids, going_on, h)
+
+    def loss():
+        states, _ = recurrent.read(w, ids, going_on, h)
+        return -recurrent.predict(w, states.reshape(-1, recurrent.STATE), ids.ravel())[0].sum(dtype=float)
+
+    for name, slope in slopes.items():
+        for place in np.argsort(-np.abs(slope), axis=None)[:3]:
+            at = np.unravel_index(place, slope.shape)
+            kept, ends = w[name][at], []
+            for step in (0.01, -0.01):
+                w[name][at] = kept + step
+                ends.append(loss())
+            w[name][at] = kept
+            assert slope[at] == pytest.approx((ends[0] - ends[1]) / 0.02, rel=0.02, abs=0.01), name
+
+
+def test_training_reads_every_word():
+    _, w = random_model(9)
+    memory = {name: np.zeros(shape, np.float32) for name, shape in recurrent.SHAPES.items()}
+    ids = np.zeros(5 * 64 * recurrent.BACK_STEPS + 3, np.int64)
+    ids[-1] = 777  # alone after the last whole row of streams
+    recurrent.learn(w, ids, np.zeros(len(ids), bool), memory)
+    assert memory["word_bias"][777 // recurrent.WORDS_PER_CLASS].any()
+
+
 def test_language_model_beats_word_frequencies(spark, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 12)  # the rest goes by the join
     rng = random.Random(6)

@@ -17,6 +17,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,13 @@ from vellum.llm import recurrent
 from vellum.llm.batches import map_batches, texts_of
 from vellum.session import fresh_dir
 
-END = ""
+END = b""
 COMMON_WORDS = 1 << 17
 COUNTED_AT_ONCE = 400_000
 POOL_WORDS = 3_000_000
 FIRST_SHARE = 8
 
 
-def words_of(text: str) -> list[str]:
-    return [*map(bytes.decode, text.encode().lower().split()), END]
-
-
 def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     """(word, n) over all documents; the end token is the empty word."""
 
@@ -61,43 +58,52 @@ def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """What every task knows about words: the common ones' counts by rank, totals, and the tail classes' sizes."""
+    """What every task knows about words: the common ones by rank, their counts, totals, and the tail classes' sizes."""
 
-    counts: dict[str, int]
+    ranks: dict[bytes, int]
+    counts: np.ndarray
     total: int
     distinct: int
     tail: np.ndarray  # words read and distinct words of each tail class
 
     def __post_init__(self) -> None:
-        self.ids = {w: k for k, w in enumerate(self.counts) if k < recurrent.HEAD}
-        self.ids |= {w: recurrent.HEAD + recurrent.tail_class(w) for w in self.counts if w not in self.ids}
-
-    def encode(self, texts: list[str]) -> tuple[list[list[str]], list[np.ndarray]]:
-        """Words and model ids of each text."""
-        words = [words_of(t) for t in texts]
-        get, other = self.ids.get, recurrent.tail_class
-        return words, [np.array([i if (i := get(w)) is not None else recurrent.HEAD + other(w) for w in ws], np.int32) for ws in words]
+        # By code: a common word's rank, or for rarer words their tail class after all ranks.
+        classes = [recurrent.HEAD + recurrent.tail_class(w) for w in list(self.ranks)[recurrent.HEAD :]]
+        head = range(min(len(self.ranks), recurrent.HEAD))
+        self.ids = np.array([*head, *classes, *range(recurrent.HEAD, recurrent.HEAD + recurrent.TAIL_CLASSES)], np.int32)
+        self.logs = np.concatenate([np.log10(self.counts + 1.0), np.zeros(recurrent.TAIL_CLASSES)])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """Length of each text in words, the codes of all its words, and its words that aren't common."""
+        split = [[*t.encode().lower().split(), END] for t in texts]
+        lengths = np.array([len(words) for words in split], np.int64)
+        codes = np.fromiter(map(self.ranks.get, chain.from_iterable(split), repeat(-1)), np.int32, lengths.sum())
+        known = codes >= 0
+        rare = list(compress(chain.from_iterable(split), (~known).tolist()))
+        codes[~known] = [len(self.ranks) + recurrent.tail_class(w) for w in rare]
+        ends = np.concatenate([[0], np.cumsum(~known)])[np.cumsum([0, *lengths])]
+        return lengths, codes, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare, pa.binary()).cast(pa.string()))
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """The vocabulary behind a table of word counts."""
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    known = dict(zip(common["word"].to_pylist(), common["n"].to_pylist()))
+    words, sizes = [w.encode() for w in common["word"].to_pylist()], common["n"].to_numpy()
     group = F.crc32(F.substring("word", -2, 2).cast("binary")) % recurrent.TAIL_CLASSES
     tail = np.zeros((recurrent.TAIL_CLASSES, 2))
     for r in counts.groupBy(group.cast("int").alias("group")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         tail[r["group"]] = r["n"], r["words"]
     total, distinct = map(int, tail.sum(axis=0))
-    for word in list(known)[: recurrent.HEAD]:
-        tail[recurrent.tail_class(word)] -= known[word], 1
-    return Vocabulary(known, total, distinct, tail)
+    for word, n in zip(words[: recurrent.HEAD], sizes.tolist()):
+        tail[recurrent.tail_class(word)] -= n, 1
+    return Vocabulary(dict(zip(words, range(len(words)))), sizes, total, distinct, tail)
 
 
 def train(documents: DataFrame, words: Vocabulary, key: str = "doc_id", text: str = "text") -> recurrent.Weights:
     """Weights learned from all ``documents``."""
     sc = documents.sparkSession.sparkContext
     shared = sc.broadcast(words)
-    flat = recurrent.flatten(recurrent.initial(np.array(list(words.counts.values())[: recurrent.HEAD], float), words.tail[:, 0]))
+    flat = recurrent.flatten(recurrent.initial(words.counts[: recurrent.HEAD].astype(float), words.tail[:, 0]))
     first = F.coalesce(F.pmod(F.xxhash64(F.col(key)), F.lit(FIRST_SHARE)) == 0, F.lit(False))
     for part in (documents.where(first), documents.where(~first)):
         begun = sc.broadcast(flat)
@@ -107,13 +113,16 @@ def train(documents: DataFrame, words: Vocabulary, key: str = "doc_id", text: st
             memory = {name: np.zeros(shape, np.float32) for name, shape in recurrent.SHAPES.items()}
             read, pool, size = 0, [], 0
             for batch in batches:
-                pool += shared.value.encode(texts_of(batch.column(0)))[1]
-                size = sum(map(len, pool))
+                lengths, codes, _ = shared.value.encode(texts_of(batch.column(0)))
+                starts = np.zeros(len(codes), bool)
+                starts[np.cumsum(lengths) - lengths] = True
+                pool.append((shared.value.ids[codes], starts))
+                size += len(codes)
                 if size >= POOL_WORDS:
-                    recurrent.learn(w, *_end_to_end(pool), memory)
+                    recurrent.learn(w, *map(np.concatenate, zip(*pool)), memory)
                     read, pool, size = read + size, [], 0
             if pool:
-                recurrent.learn(w, *_end_to_end(pool), memory)
+                recurrent.learn(w, *map(np.concatenate, zip(*pool)), memory)
             if read + size:
                 yield pa.RecordBatch.from_arrays([pa.array([(recurrent.flatten(w) * np.float64(read + size)).tobytes()], pa.binary()), pa.array([read + size])], ["weights", "words"])
 
@@ -128,13 +137,6 @@ def _add(a: tuple[np.ndarray, int], b: tuple[np.ndarray, int]) -> tuple[np.ndarr
     return a[0] + b[0], a[1] + b[1]
 
 
-def _end_to_end(pool: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The documents as one array, and where each begins."""
-    starts = np.zeros(sum(map(len, pool)), bool)
-    starts[np.cumsum([0, *map(len, pool[:-1])])] = True
-    return np.concatenate(pool), starts
-
-
 def score(documents: DataFrame, counts: DataFrame, words: Vocabulary, weights: recurrent.Weights, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, n_tokens, n_known, base_score, score) of every document.
 
@@ -146,33 +148,31 @@ def score(documents: DataFrame, counts: DataFrame, words: Vocabulary, weights: r
     names = ["id", "n_tokens", "n_known", "frequencies", "score", "rare"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, w = shared.value
-        logs = {word: math.log10(n + 1) for word, n in known.counts.items()}
-        sizes = np.concatenate([np.zeros(recurrent.HEAD), np.log10(known.tail.sum(axis=1) + 1)])
-        keys, pool, size = [], [], 0
+        held, size = [], 0
         for batch in batches:
-            keys.append(batch.column(0))
-            pool.append(texts_of(batch.column(1)))
-            size += batch.nbytes
-            if size >= 8 * POOL_WORDS:
-                yield table(keys, pool, known, w, logs, sizes)
-                keys, pool, size = [], [], 0
-        if keys:
-            yield table(keys, pool, known, w, logs, sizes)
-
-    def table(keys: list[pa.Array], pool: list[list[str]], known: Vocabulary, w: recurrent.Weights, logs: dict[str, float], sizes: np.ndarray) -> pa.RecordBatch:
-        split, ids = known.encode([t for texts in pool for t in texts])
-        chances = recurrent.score(w, ids) / math.log(10)
-        rare = [[word for word in ws if word not in logs] for ws in split]
-        all_logs = [np.array([logs.get(word, 0.0) for word in ws]) for ws in split]
-        inner = [float(l[i >= recurrent.HEAD].sum() - sizes[i].sum()) for l, i in zip(all_logs, ids)]
+            held.append((batch.column(0), *shared.value[0].encode(texts_of(batch.column(1)))))
+            size += len(held[-1][2])
+            if size >= POOL_WORDS:
+                yield table(held)
+                held, size = [], 0
+        if held:
+            yield table(held)
+
+    def table(held: list[tuple[pa.Array, np.ndarray, np.ndarray, pa.ListArray]]) -> pa.RecordBatch:
+        (known, w), (keys, lengths, codes, rare) = shared.value, zip(*held)
+        lengths, codes, rare = np.concatenate(lengths), np.concatenate(codes), pa.concat_arrays(rare)
+        ids, logs, starts = known.ids[codes], known.logs[codes], np.cumsum(lengths) - lengths
+        # The model gives a tail word's class; its share of the class is its share of the class's words.
+        sizes = np.concatenate([np.zeros(recurrent.HEAD), np.log10(known.tail.sum(axis=1) + 1)])
+        inner = np.where(ids < recurrent.HEAD, 0, logs - sizes[ids])
+        chances = recurrent.score(w, np.split(ids, starts[1:])) / math.log(10)
         columns = [
             pa.concat_arrays(keys),
-            pa.array([len(ws) for ws in split], pa.int64()),
-            pa.array([len(ws) - len(r) for ws, r in zip(split, rare)], pa.int64()),
-            pa.array([float(l.sum()) for l in all_logs], pa.float64()),
-            pa.array(chances + inner, pa.float64()),
-            pa.array(rare, pa.list_(pa.string())),
+            pa.array(lengths),
+            pa.array(lengths - np.diff(rare.offsets.to_numpy())),
+            pa.array(np.add.reduceat(logs, starts)),
+            pa.array(chances + np.add.reduceat(inner, starts)),
+            rare,
         ]
         return pa.RecordBatch.from_arrays(columns, names)
 

@@ -31,12 +31,16 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def test_word_by_word_ids_equal_the_whole_text(tokenizer):
-    texts = ["It's 12.5, 'S. x's… İstanbul ΣΑΣ", "<|endoftext|> a\x0bb\x85c ½. x². é .", *(t or "" for _, t in ODD)]
-    plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
-    want = [plain.encode(t, add_special_tokens=False).ids for t in texts]
-    assert [np.frombuffer(i, "<u4").tolist() for i in WordTokenizer(tokenizer).encode(texts)] == want
+@pytest.mark.parametrize("plain", [False, True])
+def test_word_by_word_ids_equal_the_whole_text(tokenizer, plain):
+    texts = ["It's 12.5, 'S. x's… İstanbul ΣΑΣ ΟΔΟΣ, Ŀl e\u0301t\u0301é fin!!! 42$$$ a'&& ½. ª ²) d'été... x_y_ __ don't' (mid)word", "<|endoftext|> a\x0bb\x85c ½. x². é .", *(t or "" for _, t in ODD)]
+    texts += ["a <|endoftext|> b", "a<|endoftext|>b, <|ENDOFTEXT|> c", "<|startoftext|", " ".join(chr(k) + "a" + chr(k) + "." for k in range(33, 0x2FF))]
+    own = Tokenizer.from_file(tokenizer)
+    own.encode_special_tokens = plain
+    want = [own.encode(t, add_special_tokens=False).ids for t in texts]
+    words = WordTokenizer(tokenizer, plain)
+    for _ in range(2):  # new words, and known ones
+        assert [np.frombuffer(i, "<u4").tolist() for i in words.encode(texts)] == want
 
 
 def test_benchmark_hits_match_a_plain_search(spark, odd, monkeypatch):

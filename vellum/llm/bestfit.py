@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vellum.llm.batches import map_batches, texts_of
+from vellum.llm.batches import map_batches
 from vellum.llm.tokens import tokenizer_at
 from vellum.session import cut_lineage
 
@@ -44,7 +44,7 @@ def pieces_of(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, number, starts, lengths, sums = [], [], [], [], []
-            for row, ids in enumerate(tokenizer_at(tokenizer).encode(texts_of(batch.column(1)))):
+            for row, ids in enumerate(tokenizer_at(tokenizer).encode(batch.column(1))):
                 ids += last
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from vellum.llm.batches import map_batches, texts_of
+from vellum.llm.batches import map_batches
 from vellum.llm.tokens import tokenizer_at
 
 CAPACITY = 4096
@@ -114,7 +114,7 @@ def packed_rows(documents: DataFrame, tokenizer: str, key: str = "doc_id", text:
         first, pool, tokens, kind = TaskContext.get().partitionId() << 33, [], 0, pa.null()
         for batch in batches:
             kind = batch.column(0).type
-            for doc, ids in zip(batch.column(0).to_pylist(), tokenizer_at(tokenizer).encode(texts_of(batch.column(1)))):
+            for doc, ids in zip(batch.column(0).to_pylist(), tokenizer_at(tokenizer).encode(batch.column(1))):
                 ids += last
                 pool += [(doc, at // 4, ids[at : at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity)]
                 tokens += len(ids) // 4

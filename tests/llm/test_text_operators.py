@@ -4,12 +4,14 @@ import os
 import random
 import re
 import textwrap
+import time
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from vellum.llm import bestfit, decontaminate, digests, edit_survival, language, language_model, licenses, packing, recurrent, simhash, surrogates, token_files
@@ -99,6 +101,51 @@ def test_one_near_duplicate_stays(odd):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 4, 5, 6, 8]
 
 
+def test_rows_that_share_an_id_but_not_a_text_both_stay(spark):
+    long = [" ".join(random.Random(k).choices(PROSE[0].split() + PROSE[1].split(), k=60)) for k in range(3)]
+    rows = [(1, long[0]), (1, long[1]), (2, long[1]), (3, long[2]), (3, long[2]), (None, long[0]), (None, "alone here")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert Counter(map(tuple, simhash.keep_one(frame).collect())) == Counter([(1, long[0]), (1, long[1]), (3, long[2]), (None, "alone here")])
+    assert [(r.id, r.component) for r in simhash.near_duplicates(frame.where("doc_id > 1")).orderBy("id").collect()] == [(2, 2), (3, 3), (3, 3)]
+
+
+def plain_fingerprint(text):
+    words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split()
+    runs = [" ".join(words[k : k + 4]) for k in range(max(1, len(words) - 3))] if words else []
+    hashes = [xxhash.xxh64_intdigest(r.encode(), 42) for r in runs]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_simhash_fingerprints_equal_a_plain_version(spark):
+    rows = [(k, t) for k, (_, t) in enumerate(ODD)]
+    found = simhash.fingerprints(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.id: r.fingerprint % 2**64 for r in found} == {k: plain_fingerprint(t) for k, t in rows}
+
+
+def test_language_sample_takes_rows_not_ids(spark):
+    rows = [(1, f"{PROSE[0]} {k}", "en") for k in range(3000)] + [(2, PROSE[1], "fr")] * 3000
+    found = language.sample(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "doc_id", "text", "lang", 200)
+    assert Counter(label for label, *_ in found) == {"en": 100, "fr": 1}
+
+
+def test_empty_tables(spark, tokenizer):
+    none = spark.createDataFrame([], "doc_id bigint, text string, lang string")
+    items = spark.createDataFrame([("1", "a b")], "item_id string, text string")
+    assert language.train(none).languages == []
+    empty = [edit_survival.edit_survival(none), simhash.near_duplicates(none), simhash.keep_one(none), decontaminate.mark_hits(none, items), surrogates.replace_personal_data(none, b"key")]
+    empty += [licenses.scan(none), packing.packed_rows(none, tokenizer), bestfit.pack(bestfit.pieces_of(none, tokenizer)), language.keep_recognised(none)]
+    assert [df.count() for df in empty] == [0] * len(empty)
+
+
+def test_likeness_does_not_jump_with_length(spark):
+    rng = random.Random(12)
+    text = "".join(rng.choices("abcdefghij klmnop", k=600))
+    ranks = digests.rarity_ranks(spark.createDataFrame([(text,)], "text string"))
+    for n in (200, 240, 250, 255, 260, 500, 505, 511, 515):
+        one, more, other = digests.fingerprints([text[:n], text[: n + 10], text[::-1][:n]], ranks)
+        assert digests.likeness(one, more) > 0.7 and digests.likeness(one, other) < 0.35, n
+
+
 def test_languages_of_held_out_sentences(spark, odd):
     rng = random.Random(3)
     vocabulary = {"en": PROSE[0].split(), "fr": PROSE[1].split()}
@@ -160,6 +207,40 @@ def test_personal_data_in_digits_of_other_scripts(spark):
         assert {ord(c) - int(c) for c in r.text if c.isdecimal()} == {ord(c) - int(c) for c in old if c.isdecimal()}
 
 
+def test_a_person_has_one_stand_in_whatever_the_title(spark):
+    # Invented people and numbers.
+    rows = [(1, "Dr Anna Berg"), (2, "Frau Anna Berg"), (3, "Frau Anna Holm, Herr Kim Holm"), (4, "Prof Kim Berg")]
+    new = {r.doc_id: r.text.replace(",", "").split() for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), b"key").collect()}
+    assert new[1][1] == new[2][1] == new[3][1] and new[1][1].endswith("ia")
+    assert new[3][4] == new[4][1] and new[4][1].endswith("os")
+    assert new[1][2] == new[2][2] == new[4][2] != new[3][2] == new[3][5]
+
+
+def test_numbers_that_are_no_personal_data():
+    # Made up for the test, but for the numbers' forms.
+    for text in ("ISBN 978-3-16-148410-0.", "Order 2023-1234-5678 shipped", "id 9807915762804490", "4111 1111 1111 1112", "x 1234 5678 9012 3456"):
+        assert surrogates.entities(text) == [], text
+    assert surrogates.entities("SSN 123-45-6789, card 4111 1111 1111 1111") == [("ssn", "123-45-6789"), ("card", "4111 1111 1111 1111")]
+    assert re.fullmatch(r"\d{3}-\d\d-\d{4}", surrogates.surrogate(b"key", "ssn", "123-45-6789"))
+
+
+def test_texts_with_very_many_entities(spark):
+    # A made-up server log; searching it once for each address would take hours.
+    log = "\n".join(f"10.{k // 60_000}.{k // 250 % 240}.{k % 250} user{k}@mail.example.com GET" for k in range(50_000))
+    start = time.monotonic()
+    done = surrogates.replace_personal_data(spark.createDataFrame([(1, log)], "doc_id bigint, text string"), b"key", count="n").first()
+    assert time.monotonic() - start < 120
+    old, new = ([line.split(" ") for line in t.split("\n")] for t in (log, done.text))
+    assert done.n == 100_000 == len({w for line in new for w in line[:2]})
+    assert not {w for line in new for w in line[:2]} & {w for line in old for w in line[:2]}
+
+
+def test_a_full_format_exchanges_its_values(spark):
+    rows = [("code", f"{k:03d}") for k in range(990)]
+    done = surrogates.assign(spark.createDataFrame(rows, "kind string, value string"), b"key").collect()
+    assert len(done) == len({r.stand_in for r in done}) == 990 and all(r.value != r.stand_in and len(r.stand_in) == 3 for r in done)
+
+
 def test_surrogates_never_collide(spark):
     rows = [("ip", f"10.0.{a}.{b}") for a in range(12) for b in range(250)] + [("phone", f"555-{k:04d}") for k in range(900)]
     found = spark.createDataFrame(rows, "kind string, value string")

@@ -9,7 +9,8 @@ one after every ``PER_FILTER`` features. Two fingerprints are compared by the
 overlap of their filters' bits, set against the overlap that chance would give.
 
 A text of fewer than ``SHORT`` bytes has too few neighbourhoods to choose from;
-all its runs of ``SHORT_WINDOW`` bytes are features instead. A null or empty
+all its runs of ``SHORT_WINDOW`` bytes are features instead. Up to twice that
+length a text has both kinds, so that it can be like shorter and longer ones. A null or empty
 text has an empty fingerprint, which is like another empty one and unlike all
 others.
 """
@@ -137,9 +138,9 @@ def _all_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _features(texts: list[bytes], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text number, hash) of the features of all texts, by text."""
     sizes = np.array([len(t) for t in texts])
-    long, short = np.flatnonzero(sizes >= SHORT), np.flatnonzero((sizes > 0) & (sizes < SHORT))
+    long, short = np.flatnonzero(sizes >= SHORT), np.flatnonzero((sizes > 0) & (sizes < 2 * SHORT))
     owners, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for some, found in ((long, lambda t: _rare_features(t, ranks)), (short, _all_features)):
+    for some, found in ((short, _all_features), (long, lambda t: _rare_features(t, ranks))):
         if len(some):
             owner, mixed = found([texts[k] for k in some])
             owners.append(some[owner])

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from vellum.llm import digests
 from vellum.llm.batches import map_batches
 
+RANGE_BYTES = 32 << 20
+
 
 def with_next(documents: DataFrame, key: str, text: str) -> DataFrame:
     """(id, text, next_text) by ascending id; the first document follows the last.
@@ -29,9 +31,10 @@ def with_next(documents: DataFrame, key: str, text: str) -> DataFrame:
     spark = documents.sparkSession
     place = F.coalesce(F.col(key).cast("long"), F.lit(-(2**63)))
     rows = documents.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"), place.alias("place"))
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(4 * spark.sparkContext.defaultParallelism, size // RANGE_BYTES)
     cuts = rows.select(F.percentile_approx("place", [k / ranges for k in range(1, ranges)], 10_000)).first()[0] or []
-    edges = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
+    edges = [float("-inf"), *sorted({float(c) for c in cuts} or {0.0}), float("inf")]
     split = Bucketizer(splits=edges, inputCol="double_place", outputCol="range")
     rows = split.transform(rows.withColumn("double_place", F.col("place").cast("double"))).drop("double_place")
     firsts = sorted(map(tuple, rows.groupBy("range").agg(F.min("place")).collect()))
@@ -39,7 +42,7 @@ def with_next(documents: DataFrame, key: str, text: str) -> DataFrame:
     heads = spark.createDataFrame(follows, "place bigint, range double")
     guests = rows.drop("range").join(F.broadcast(heads), "place").select(*rows.columns, F.lit(True).alias("guest"))
     order = Window.partitionBy("range").orderBy("guest", "place", "text")
-    found = rows.withColumn("guest", F.lit(False)).union(guests).withColumn("next_text", F.lead("text").over(order))
+    found = rows.withColumn("guest", F.lit(False)).union(guests).repartition(ranges, "range").withColumn("next_text", F.lead("text").over(order))
     return found.where(~F.col("guest")).select("id", "text", "next_text")
 
 

@@ -30,7 +30,6 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 LONGEST = 3
 SAMPLE_ROWS = 4000
-SAMPLE_SLICES = 64
 SCALE = 20.0
 POSITIONS_AT_ONCE = 1 << 19
 EPOCHS = 3
@@ -122,15 +121,18 @@ def inverse_frequencies(documents: DataFrame, text: str) -> np.ndarray:
 
 
 def sample(documents: DataFrame, key: str, text: str, label: str, size: int = SAMPLE_ROWS) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """(language, features, relative frequencies) of at most ``size`` labelled rows, each language with an equal share."""
-    rows = documents.where((F.col(label) != "") & F.col(text).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(label).alias("label"))
-    languages = rows.select("label").distinct().count()
+    """(language, features, relative frequencies) of at most ``size`` labelled rows, each language with an equal share; copies of a row count once."""
+    usable = documents.where((F.col(label) != "") & F.col(text).isNotNull())
+    rows = usable.select(F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(key, text).alias("draw"))
+    sizes = rows.groupBy("label").agg(F.approx_count_distinct("draw").alias("count"))
+    languages = sizes.count()
     if not languages:
         return []
-    chosen = rows.select("id", "label", F.pmod(F.xxhash64("id"), F.lit(SAMPLE_SLICES)).alias("slice"))
-    for group in (["label", "slice"], ["label"]):  # a language with most of the rows is ranked in slices first
-        order = Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id")
-        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max(1, size // languages))
+    each = max(1, size // languages)
+    # A threshold leaves a few times the wanted rows of any language, so ranking them is small work.
+    likely = F.col("draw") / 2.0**64 + 0.5 < (4 * each + 50) / F.col("count")
+    ranked = rows.join(F.broadcast(sizes), "label").where(likely).select("label", "draw").distinct()
+    chosen = ranked.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw"))).where(F.col("place") <= each)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +142,7 @@ def sample(documents: DataFrame, key: str, text: str, label: str, size: int = SA
             found = [np.unique(features[a:b], return_counts=True) for a, b in zip(starts, [*starts[1:], len(features)])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f.astype(np.int32) for f, _ in found], pa.list_(pa.int32())), pa.array([(n / n.sum()).astype(np.float32) for _, n in found], pa.list_(pa.float32()))], ["label", "features", "shares"])
 
-    texts = rows.join(F.broadcast(chosen.select("id", "label")), ["id", "label"], "left_semi")
+    texts = rows.join(F.broadcast(chosen.select("label", "draw")), ["label", "draw"], "left_semi").dropDuplicates(["label", "draw"])
     got = map_batches(texts.select("label", "text"), measure, "label string, features array<int>, shares array<float>").toArrow()
     found = zip(got["label"].to_pylist(), (x.values.to_numpy() for x in got["features"]), (x.values.to_numpy() for x in got["shares"]))
     return sorted(found, key=lambda x: (x[2].tobytes(), x[0]))[: size + languages]

@@ -170,26 +170,37 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(id, fingerprint, component): the smallest id that a chain of links reaches, the own one included."""
     prints = cut_lineage(fingerprints(documents, key, text, size))
-    first = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    named = first.where(F.col("first").isNotNull()).select(F.col("first").alias("id"), "fingerprint")
-    links = cut_lineage(near_links(named, max_bits))
+    group = _groups(prints, max_bits)
+    named = prints.groupBy("fingerprint").agg(F.min("id").alias("first")).join(group, "fingerprint")
+    smallest = named.groupBy("group").agg(F.min("first").alias("component"))
+    return prints.join(named.join(smallest, "group").select("fingerprint", "component"), "fingerprint").select("id", "fingerprint", "component")
+
+
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, group) of the distinct fingerprints; those that links connect share a group."""
+    distinct = prints.select("fingerprint", F.col("fingerprint").alias("id")).distinct()
+    links = cut_lineage(near_links(distinct, max_bits))
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-    linked = connected_components(ends, links).select(F.col("id").alias("first"), "component")
-    component = first.join(linked, "first", "left").select("fingerprint", F.coalesce("component", "first").alias("component"))
-    return prints.join(component, "fingerprint").select("id", "fingerprint", "component")
+    linked = connected_components(ends, links).select(F.col("id").alias("fingerprint"), "component")
+    return distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("group"))
 
 
-def keep_one(documents: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The document with the smallest id of each component, unchanged.
+def keep_one(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document of each group of near-duplicates, unchanged: the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows with a null id all stay.
+    Rows that share an id are told apart by their texts; rows without an id come last.
     """
-    found = cut_lineage(near_duplicates(documents, key, **options))
-    mark = free_name(documents, "other_id")
-    same = F.col(f"`{key}`") == F.col(mark)
-    extra = found.where("id != component").select(F.col("id").alias(mark)).distinct()
-    kept = documents.join(extra, same, "left_anti")
-    repeated = found.where("id = component").groupBy(F.col("id").alias(mark)).count().where("count > 1").select(mark)
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates([key]))
+    row, mark, other = (free_name(documents, name) for name in ("text_hash", "dropped_id", "dropped_text_hash"))
+    hashed = documents.withColumn(row, F.xxhash64(text))
+    prints = cut_lineage(fingerprints(hashed.select(F.struct(F.col(f"`{key}`").alias("id"), F.col(row).alias("text_hash")).alias("row"), F.col(text).alias("text")), "row", "text", size))
+    rows = prints.select("id.*", "fingerprint").groupBy("id", "text_hash", "fingerprint").count().join(_groups(prints, max_bits), "fingerprint")
+    place = F.struct(F.col("id").isNull(), "id", "text_hash")
+    first = rows.groupBy("group").agg(F.min(place).alias("kept"))
+    marked = cut_lineage(rows.join(first, "group").select("id", "text_hash", "count", (place == F.col("kept")).alias("stays")))
+    same = F.col(f"`{key}`").eqNullSafe(F.col(mark)) & (F.col(row) == F.col(other))
+    named = lambda some: some.select(F.col("id").alias(mark), F.col("text_hash").alias(other))
+    kept = hashed.join(named(marked.where("not stays")), same, "left_anti")
+    repeated = named(marked.where("stays and count > 1"))
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates([key, row]))
+    return kept.drop(row)

@@ -1,16 +1,17 @@
 """Surrogates for personal data: keyed, type-consistent stand-ins for what is found in texts.
 
 Found are mail addresses, phone numbers, IPv4 addresses, payment cards, bank
-accounts (IBAN), credentials assigned to a name such as ``token = "..."``, and
+accounts (IBAN), social security numbers, credentials assigned to a name such as ``token = "..."``, and
 people introduced by a title. A stand-in keeps the format of the original:
 separators, letter case, script, number of digits, check digits and, for given
-names, the gender that the title shows.
-
-A stand-in depends only on the secret key and the original, so an entity keeps
-one stand-in in all documents. Over all distinct entities together, two that
-would share a stand-in, or one that would become another real entity, draw
-again until all differ. Documents without personal data pass unchanged; only
-the others are shuffled. Null texts stay null; repeated rows get equal texts.
+names, the gender that most of the titles before it show in all documents.
+
+A stand-in is drawn by the secret key from the original, so an entity keeps one
+stand-in in all documents. Over all distinct entities together, two that would
+share a stand-in, or one that would become another real entity, draw again.
+Where a format has too few free values left, its last entities take each
+other's values. Documents without personal data pass unchanged; only the others
+are shuffled. Null texts stay null; repeated rows get equal texts.
 """
 
 from __future__ import annotations
@@ -20,15 +21,17 @@ import hmac
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import reduce
 
+import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.llm.batches import free_name, map_batches
 from vellum.session import cut_lineage
 
-MAX_DRAWS = 1000
+DRAWS = 12
 # Titles that introduce a person, by the gender they show.
 TITLES = {"m": ["Mr", "Herr", "Monsieur", "Señor"], "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora"], "n": ["Dr", "Prof"]}
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
@@ -41,7 +44,7 @@ SCRIPTS = {
 _GAP = r"[ \u00a0\u202f./()-]{0,2}"
 # Phone numbers by their number of digits: grouped as in 555-010-1234, international, with a leading 0 (in pairs or not), Spanish, and without gaps.
 PHONES = [
-    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])",
+    r"(?!\d{4}[ .-]?\d{4}[ .-]?\d{4}(?!\d))(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])",
     rf"\+(?:1(?:{_GAP}\d){{10}}|3[34](?:{_GAP}0\))?(?:{_GAP}\d){{9}}|[2-9](?:{_GAP}\d){{8,14}})(?![\w-])",
     r"0[1-9](?P<pairs>[ \u00a0\u202f./-])\d\d(?:(?P=pairs)\d\d){3}(?![\w-]|[:,]\d)",
     r"0(?=\d{1,4}(?P<gap>[ \u00a0\u202f./-])\d)(?:(?P=gap)?\d){8,11}(?![\w-]|[:,]\d)",
@@ -57,6 +60,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "ssn": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     "phone": r"(?<![\w+])(?:" + "|".join(PHONES) + ")",
     "person": r"\b(?P<title>" + "|".join(GENDER) + r")\b\.? (?P<names>[^\W\d_a-zß-ÿ][^\W\d_]+(?: [^\W\d_a-zß-ÿ][^\W\d_]+)?)",
 }
@@ -69,20 +73,23 @@ FOUND = "array<struct<kind:string,value:string>>"
 
 def entities(text: str) -> list[tuple[str, str]]:
     """Distinct (kind, value) found in a text, in order of their first place; earlier kinds of ``PATTERNS`` win overlaps."""
-    taken, found = [], []
+    spans, found, taken = [], [], bytearray(len(text))
     plain = _with_plain_digits(text)
     for kind, pattern in _FIND.items():
-        free = _without(taken, plain) if kind == "phone" else plain  # a number next to it is not part of it
+        free = _without(spans, plain) if kind == "phone" else plain  # a number next to it is not part of it
         for m in pattern.finditer(free):
-            group = "names" if kind == "person" else "value" if kind == "secret" else 0
-            a, b = m.span(group)
-            if any(a < y and x < b for x, y in taken) or kind == "iban" and not _iban_is_valid(m[0]):
+            a, b = m.span("names" if kind == "person" else "value" if kind == "secret" else 0)
+            if taken.find(1, a, b) >= 0 or kind == "iban" and not _iban_is_valid(m[0]):
                 continue
-            taken.append((a, b))
+            card = kind != "card" or _is_card(m[0])
+            if not card and (m[0][0] == "0" or plain[a - 1 : a] == "+"):
+                continue  # it may be a phone number
+            spans.append((a, b))
+            taken[a:b] = b"\1" * (b - a)
             if kind == "person":
                 *given, family = m["names"].split(" ")
                 found += [(a, "name-" + GENDER[m["title"]], g) for g in given] + [(a, "name", family)]
-            else:
+            elif card:
                 found.append((a, kind, text[a:b]))
     return list(dict.fromkeys((kind, value) for _, kind, value in sorted(found)))
 
@@ -119,6 +126,12 @@ def _luhn(digits: list[int]) -> int:
     return sum(d if k % 2 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits, len(digits) % 2)) % 10
 
 
+def _is_card(number: str) -> bool:
+    """Whether a number has a valid check digit and begins as those of card issuers do."""
+    digits = [int(c) for c in number if c.isdecimal()]
+    return _luhn(digits) == 0 and (3 <= digits[0] <= 6 or digits[0] == 2 and 2 <= digits[1] <= 7)
+
+
 class _Draws:
     """An endless keyed stream of numbers for one entity and attempt."""
 
@@ -156,10 +169,12 @@ def surrogate(secret: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return "".join(map(draw.like, name)) + "@" + "".join(map(draw.like, first)) + dot + last
     if kind == "ip":
         return _digits_like(value[0], ".".join(str(1 + draw.below(254)) for _ in range(4)))
+    if kind == "ssn":
+        return _digits_like(value[0], f"{1 + draw.below(665):03d}-{1 + draw.below(99):02d}-{1 + draw.below(9999):04d}")
     if kind == "card":
         places = [k for k, c in enumerate(value) if c.isdecimal()]
-        digits = [int(value[0])] + [draw.below(10) for _ in places[1:]]
-        while (_luhn(digits) == 0) != (_luhn([int(value[k]) for k in places]) == 0):
+        digits = [int(value[k]) for k in places[:2]] + [draw.below(10) for _ in places[2:]]
+        while _luhn(digits):
             digits[-1] = (digits[-1] + 1) % 10
         new = dict(zip(places, _digits_like(value[0], "".join(map(str, digits)))))
         return "".join(new.get(k, c) for k, c in enumerate(value))
@@ -199,27 +214,42 @@ def assign(found: DataFrame, secret: bytes) -> DataFrame:
 
     fields = "kind string, value string, stand_in string"
     real = found.select(F.col("value").alias("stand_in")).distinct()
-    done, open_ = None, found.select("kind", "value")
-    for attempt in range(MAX_DRAWS):
+    done, open_ = [], found.select("kind", "value")
+    for attempt in range(DRAWS):
         drawn = open_.mapInArrow(draw(attempt), fields)
-        wanted = drawn.groupBy("stand_in").agg(F.min(F.struct("value", "kind")).alias("first"))
-        free = wanted.join(real, "stand_in", "left_anti")
-        if done is not None:
-            free = free.join(done.select("stand_in"), "stand_in", "left_anti")
-        won = free.select("first.kind", "first.value", "stand_in")
-        done = cut_lineage(won if done is None else done.union(won))
-        open_ = cut_lineage(found.join(done, ["kind", "value"], "left_anti").select("kind", "value"))
+        free = drawn.groupBy("stand_in").agg(F.min(F.struct("value", "kind")).alias("first")).join(real, "stand_in", "left_anti")
+        for earlier in done:
+            free = free.join(earlier, "stand_in", "left_anti")
+        done.append(cut_lineage(free.select("first.kind", "first.value", "stand_in")))
+        open_ = cut_lineage(open_.join(done[-1], ["kind", "value"], "left_anti"))
         if open_.isEmpty():
-            return done
-    raise RuntimeError(f"{MAX_DRAWS} draws left entities without a stand-in of their own")
-
-
-def replace_entities(text: str, new: dict[tuple[str, str], str]) -> str:
-    """The text with each entity's stand-in; a person's names are replaced wherever they stand in it."""
+            break
+    else:
+        done.append(_exchanged(open_, secret))
+    return reduce(DataFrame.union, done)
+
+
+def _exchanged(left: DataFrame, secret: bytes) -> DataFrame:
+    """Each value with the next one of its form, in an order that only the key tells; a format nearly full has no others."""
+    form = F.regexp_replace(F.regexp_replace("value", r"\p{Nd}", "9"), r"\p{L}", "a")
+    order = F.sha2(F.concat(F.lit(secret.hex()), "value"), 256)
+    ahead = Window.partitionBy("kind", form).orderBy(order)
+    first = F.first("value").over(ahead.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return left.select("kind", "value", F.coalesce(F.lead("value").over(ahead), first).alias("stand_in"))
+
+
+def replace_entities(text: str, new: dict[str, str]) -> str:
+    """The text with each value's stand-in wherever the value stands as a word of its own, in one pass; longer values win."""
+    search = ahocorasick.Automaton()
+    for value, stand_in in new.items():
+        search.add_word(value, (len(value), stand_in))
+    search.make_automaton()
+    in_word = lambda c: c.isalnum() or c == "_"
     spans = []
-    for (_, value), stand_in in new.items():
-        edge = (r"(?<!\w)" if value[0].isalnum() else "", r"(?!\w)" if value[-1].isalnum() else "")
-        spans += [(m.start(), -m.end(), stand_in) for m in re.finditer(edge[0] + re.escape(value) + edge[1], text)]
+    for last, (size, stand_in) in search.iter(text):
+        a, b = last + 1 - size, last + 1
+        if not (text[a].isalnum() and a and in_word(text[a - 1]) or text[last].isalnum() and b < len(text) and in_word(text[b])):
+            spans.append((a, -b, stand_in))
     out, at = [], 0
     for a, b, stand_in in sorted(spans):
         if a >= at:
@@ -228,6 +258,14 @@ def replace_entities(text: str, new: dict[tuple[str, str], str]) -> str:
     return "".join([*out, text[at:]])
 
 
+def with_one_gender(mentions: DataFrame) -> DataFrame:
+    """Distinct (kind, value) of (kind, value) rows; a name is a woman's or a man's by most of the titles before it."""
+    kind, shown = F.split_part("kind", F.lit("-"), F.lit(1)), F.split_part("kind", F.lit("-"), F.lit(2))
+    more = F.count_if(shown == "f") - F.count_if(shown == "m")
+    gender = F.when(more > 0, "-f").when(more < 0, "-m").when(F.count_if(shown == "f") > 0, "-f").otherwise("")
+    return mentions.groupBy(kind.alias("base"), "value").agg(gender.alias("gender")).select(F.concat("base", "gender").alias("kind"), "value")
+
+
 def replace_personal_data(documents: DataFrame, secret: bytes, text: str = "text", count: str | None = None) -> DataFrame:
     """All rows of ``documents`` with stand-ins in their texts; ``count`` names an extra column of entities replaced per row."""
     columns = documents.columns
@@ -245,12 +283,14 @@ def replace_personal_data(documents: DataFrame, secret: bytes, text: str = "text
     marked = map_batches(looked, detect, ", ".join([*fields, f"`{found}` {FOUND}"]))
     marked = cut_lineage(marked.withColumn(row, F.monotonically_increasing_id()))
     mentions = marked.select(F.col(row).alias(of_row), F.inline(found))
-    stand_ins = assign(cut_lineage(mentions.select("kind", "value").distinct()), secret)
-    per_row = mentions.join(stand_ins, ["kind", "value"]).groupBy(of_row).agg(F.collect_list(F.struct("kind", "value", "stand_in")).alias(new))
+    base = F.split_part("kind", F.lit("-"), F.lit(1)).alias("kind")
+    stand_ins = assign(cut_lineage(with_one_gender(mentions)), secret).select(base, "value", "stand_in")
+    named = mentions.select(of_row, base, "value").distinct().join(stand_ins, ["kind", "value"])
+    per_row = named.groupBy(of_row).agg(F.collect_list(F.struct("value", "stand_in")).alias(new))
 
     @F.pandas_udf("string")
     def rewrite(texts, new):
-        done = [replace_entities(t, {(n["kind"], n["value"]): n["stand_in"] for n in some}) if some is not None and len(some) else t for t, some in zip(texts, new)]
+        done = [replace_entities(t, {n["value"]: n["stand_in"] for n in some}) if some is not None and len(some) else t for t, some in zip(texts, new)]
         return texts.__class__(done)
 
     has = F.size(found) > 0

@@ -89,8 +89,9 @@ def action_log_json_roundtrip(spark: SparkSession, folder: str, path: str | None
 
 # ------------------------------------------------------------------- salary
 
-BLANK_LINE = r"^[\x00-\x20]*$"
-WHOLE_NUMBER = r"^-?[0-9]+$"
+# A $ would also match before a last line break.
+BLANK_LINE = r"^[\x00-\x20]*\z"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 
 
 def parse_salary_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -82,21 +82,21 @@ def screening_naive_bayes_weights(spark: SparkSession, folder: str, smoothing: f
     """Closed-form multinomial naive Bayes: log priors and per-feature log weights per class.
 
     One grouped aggregate gives each class's row count and feature sums (a row per
-    class); the logarithms are taken over that small result.
+    class); the logarithms are taken over that small result. An outcome that no
+    screening has still gets its smoothed weights.
     """
     import math
 
     rows = imputed(spark, folder)
     d = len(MEASURES)
     per_class = rows.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n_c"), *[F.sum(c).alias(c) for c in MEASURES]).collect()
-    n = sum(r["n_c"] for r in per_class)
-    k = len(per_class)
-    out = []
-    for r in sorted(per_class, key=lambda r: r[LABEL]):
+    classes = {outcome: dict.fromkeys(["n_c", *MEASURES], 0) for outcome in (0, 1)} | {r[LABEL]: r.asDict() for r in per_class}
+    n, out = sum(r["n_c"] for r in classes.values()), []
+    for outcome, r in classes.items():
         s_all = sum(r[c] for c in MEASURES)
-        prior = math.log((r["n_c"] + 1.0) / (n + k))
+        prior = math.log((r["n_c"] + 1.0) / (n + len(classes)))
         for c in MEASURES:
-            out.append((r[LABEL], c, math.log((r[c] + smoothing) / (s_all + smoothing * d)), prior))
+            out.append((outcome, c, math.log((r[c] + smoothing) / (s_all + smoothing * d)), prior))
     return spark.createDataFrame(out, "outcome int, feature string, log_weight double, log_prior double")
 
 

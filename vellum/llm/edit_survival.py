@@ -36,10 +36,10 @@ def with_next(documents: DataFrame, key: str, text: str) -> DataFrame:
     cuts = rows.select(F.percentile_approx("place", [k / ranges for k in range(1, ranges)], 10_000)).first()[0] or []
     edges = [float("-inf"), *sorted({float(c) for c in cuts} or {0.0}), float("inf")]
     split = Bucketizer(splits=edges, inputCol="double_place", outputCol="range")
-    rows = split.transform(rows.withColumn("double_place", F.col("place").cast("double"))).drop("double_place")
+    rows = split.transform(rows.withColumn("double_place", F.col("place").cast("double"))).drop("double_place").withColumn("range", F.col("range").cast("int"))
     firsts = sorted(map(tuple, rows.groupBy("range").agg(F.min("place")).collect()))
     follows = [(first, firsts[k - 1][0]) for k, (_, first) in enumerate(firsts)]
-    heads = spark.createDataFrame(follows, "place bigint, range double")
+    heads = spark.createDataFrame(follows, "place bigint, range int")
     guests = rows.drop("range").join(F.broadcast(heads), "place").select(*rows.columns, F.lit(True).alias("guest"))
     order = Window.partitionBy("range").orderBy("guest", "place", "text")
     found = rows.withColumn("guest", F.lit(False)).union(guests).repartition(ranges, "range").withColumn("next_text", F.lead("text").over(order))

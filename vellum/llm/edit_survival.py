@@ -42,7 +42,7 @@ def with_next(documents: DataFrame, key: str, text: str) -> DataFrame:
     heads = spark.createDataFrame(follows, "place bigint, range int")
     guests = rows.drop("range").join(F.broadcast(heads), "place").select(*rows.columns, F.lit(True).alias("guest"))
     order = Window.partitionBy("range").orderBy("guest", "place", "text")
-    found = rows.withColumn("guest", F.lit(False)).union(guests).repartition(ranges, "range").withColumn("next_text", F.lead("text").over(order))
+    found = rows.withColumn("guest", F.lit(False)).union(guests).repartitionByRange(ranges, "range").withColumn("next_text", F.lead("text").over(order))
     return found.where(~F.col("guest")).select("id", "text", "next_text")
 
 

@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vellum.llm import collisions, lexical, vectors, whitening
@@ -78,6 +80,17 @@ def test_nearest_vectors_have_high_recall_and_exact_scores(spark, monkeypatch):
     assert hits >= 0.95 * 10 * len(got)
 
 
+def test_memory_of_a_search_does_not_grow_with_its_queries():
+    found = np.random.default_rng(5).standard_normal((4000, 8))
+    shard = collisions.Shard(pa.array(np.arange(4000)), found, k=4)
+    tracemalloc.start()
+    near = shard.search(np.arange(4000), found)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(near) == 4000 and all(len(n) == 4 for n, _ in near)
+    assert peak < 64 << 20  # all queries with all vectors would take 128 MB
+
+
 def test_nearest_of_few_or_no_vectors(spark):
     few = vector_table(spark, [(0, [1, 0]), (1, [1, 1]), (2, [-1, 0]), (3, [1, 1])])
     assert [(r["rank"], r.id, r.score) for r in collisions.nearest(few, few.vec_id == 0).orderBy("rank").collect()] == [(1, 1, 1.0), (2, 3, 1.0), (3, 2, -1.0)]
@@ -105,6 +118,18 @@ def test_whitening_equals_the_eigenvectors_of_the_covariance(spark):
     assert np.allclose(np.cov(np.array([r.whitened for r in rows]).T, bias=True), np.eye(5), atol=1e-9)
 
 
+def test_passes_over_many_small_partitions_take_few_tasks(spark):
+    rows = np.random.default_rng(4).standard_normal((400, 12)).tolist()
+    frame = vector_table(spark, enumerate(rows)).repartition(100)
+    context = spark.sparkContext
+    context.setJobGroup("whitening-passes", "")
+    whitening.fit(frame)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("whitening-passes") for s in tracker.getJobInfo(job).stageIds}
+    assert stages and sum(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) < 1000
+
+
 def test_axes_of_equal_or_no_variance(spark):
     corners = vector_table(spark, [(k, [float(k % 4 == c) for c in range(4)]) for k in range(40)])
     model = whitening.fit(corners)  # three axes share one variance; the fourth has none

@@ -39,6 +39,7 @@ THRESHOLD = int(np.ceil(PROJECTIONS * SHARE - ALLOWED * np.sqrt(PROJECTIONS * SH
 SHARD_ROWS = 65_000  # ranks are 16-bit numbers
 LEAST_ROWS = 8_000
 BLOCK_QUERIES = 32_768
+QUERIES_AT_ONCE = 256  # each takes memory for a look at every few vectors of a shard
 
 
 def directions(components: int) -> np.ndarray:
@@ -76,6 +77,10 @@ class Shard:
 
     def search(self, ids: np.ndarray, queries: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Positions and inner products of each query's ``k`` nearest vectors, nearest first."""
+        parts = [slice(at, at + QUERIES_AT_ONCE) for at in range(0, len(queries), QUERIES_AT_ONCE)]
+        return [found for part in parts for found in self._search(ids[part], queries[part])]
+
+    def _search(self, ids: np.ndarray, queries: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         sizes = np.sqrt((queries**2).sum(axis=1))
         projected = (queries / sizes[:, None]) @ self.directions[:-1]
         # A look at every few vectors tells which radii are worth trying.

@@ -33,6 +33,7 @@ from vellum.llm.vectors import is_whole, matrix_of, shape_of
 COMPONENTS = 8
 SETTLED = 1e-14
 NOTHING = 1e-7  # of the largest deviation; below that rounding hides the rest
+PART_BYTES = 64 << 20  # of vectors that a task goes over in each pass, or less to use all cores
 
 
 @dataclass
@@ -103,15 +104,18 @@ def fit(vectors: DataFrame, vector: str = "embedding", components: int = COMPONE
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([matrix_of(batch.column(0), size).tobytes()], pa.binary())], ["rows"])
 
-    packed = map_batches(usable, pack, "rows binary").rdd.map(lambda r: np.frombuffer(r["rows"]).reshape(-1, size)).persist(StorageLevel.MEMORY_AND_DISK)
-    sums = packed.map(lambda x: x.sum(axis=0)).treeReduce(np.add)
+    # There are many short passes, so a table in many small partitions would cost more in tasks than in work.
+    parts = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-rows * size * 8 // PART_BYTES))
+    packed = map_batches(usable, pack, "rows binary").rdd.map(lambda r: np.frombuffer(r["rows"]).reshape(-1, size)).coalesce(parts)
+    packed = packed.persist(StorageLevel.MEMORY_AND_DISK)
+    sums = packed.map(lambda x: x.sum(axis=0)).reduce(np.add)
     mean = sums / rows
 
     def product(z: np.ndarray) -> np.ndarray:
-        return packed.map(lambda x: (x - mean).T @ ((x - mean) @ z)).treeReduce(np.add) / rows
+        return packed.map(lambda x: (x - mean).T @ ((x - mean) @ z)).reduce(np.add) / rows
 
     axes, deviations = bidiagonal_axes(product, size, components)
-    spread = packed.map(lambda x: ((x - mean) ** 2).sum()).treeReduce(np.add) / rows
+    spread = packed.map(lambda x: ((x - mean) ** 2).sum()).reduce(np.add) / rows
     shared = product(axes / deviations) if len(deviations) else axes
     error = np.abs((axes / deviations).T @ shared - np.eye(len(deviations))).max(initial=0.0)
     packed.unpersist()

@@ -70,3 +70,16 @@ def test_naive_bayes_weights_of_an_absent_outcome(spark, tmp_path):
     assert len(found) == 16
     assert {(r.outcome, round(r.log_prior, 12)) for r in found} == {(0, round(math.log(9 / 10), 12)), (1, round(math.log(1 / 10), 12))}
     assert all(math.isclose(r.log_weight, math.log(1 / 8)) for r in found if r.outcome == 1)
+
+
+def test_salary_totals_are_written_once_for_all_files_that_have_arrived(spark, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for i in range(6):
+        (feed / f"part-{i}.txt").write_text(f"ann;{i}\nbob;1\n")
+    run = lambda: {r["name"]: r["total_salary"] for r in jobs.salary_totals_stream(spark, str(feed), str(tmp_path / "totals"), str(tmp_path / "checkpoint")).collect()}
+    assert run() == {"ann": 15, "bob": 6}
+    commits = lambda: [f.name for f in (tmp_path / "checkpoint" / "commits").iterdir() if f.name.isdigit()]
+    assert commits() == ["0"]
+    (feed / "part-6.txt").write_text("bob;4\n")
+    assert run() == {"ann": 15, "bob": 10} and len(commits()) == 2

@@ -1,6 +1,7 @@
 """Small hand-built inputs with answers worked out by hand."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -195,3 +196,39 @@ def test_betweenness_raises_rather_than_stop_early(spark):
     ids = spark.range(8)
     with pytest.raises(RuntimeError, match="max_depth"):
         gr.betweenness(ids, chain, max_depth=3).collect()
+
+
+def test_betweenness_searches_follow_what_is_reached(spark, monkeypatch):
+    # 300 short chains reach 1,800 pairs in all, far fewer than the 810,000 pairs of their vertices
+    ids = spark.range(900)
+    edges = ids.where("id % 3 < 2").selectExpr("id AS src", "id + 1 AS dst")
+    searches = []
+    search = gr.paths.search
+    monkeypatch.setattr(gr.paths, "search", lambda *args: searches.append(args) or search(*args))
+    got = {r["id"]: r["betweenness"] for r in gr.betweenness(ids, edges, pairs_at_once=2_000).collect()}
+    assert got == {k: float(k % 3 == 1) for k in range(900)}
+    assert len(searches) == 1
+
+
+def test_betweenness_matches_brute_force(spark):
+    draw = random.Random(8)
+    # a hub with many links to it, cycles, and paths of equal length
+    links = {(k, 0) for k in range(1, 30)} | {(draw.randrange(40), draw.randrange(40)) for _ in range(70)}
+    links = sorted((a, b) for a, b in links if a != b)
+    after = {k: [b for a, b in links if a == k] for k in range(40)}
+    far, ways = {}, {}
+    for s in range(40):
+        far[s], ways[s], queue = {s: 0}, {s: 1}, [s]
+        for v in queue:
+            for w in after[v]:
+                if w not in far[s]:
+                    far[s][w], ways[s][w] = far[s][v] + 1, 0
+                    queue.append(w)
+                if far[s][w] == far[s][v] + 1:
+                    ways[s][w] += ways[s][v]
+    want = {
+        v: sum(ways[s][v] * ways[v][t] / ways[s][t] for s in far for t in far[s] if len({s, t, v}) == 3 and v in far[s] and t in far[v] and far[s][v] + far[v][t] == far[s][t])
+        for v in range(40)
+    }
+    got = gr.betweenness(spark.range(40), spark.createDataFrame(links, "src bigint, dst bigint")).collect()
+    assert {r["id"]: r["betweenness"] for r in got} == pytest.approx(want)

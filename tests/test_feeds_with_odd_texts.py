@@ -40,6 +40,24 @@ def test_page_feeds_keep_names_with_line_breaks(spark, tmp_path):
     assert Counter(r.author for r in valid.select("author").collect()) == {"anna": 20, "x\ny": 20}
 
 
+def test_folders_of_a_feed_are_read_side_by_side_and_each_file_once(spark, tmp_path):
+    # made-up pages, 20 in each file
+    pages = lambda name: spark.createDataFrame([(name, *[float(k % 5 + c) for c in range(10)], "anna" if k % 2 else "bert") for k in range(20)], PAGES).coalesce(1)
+    for folder, name in (("one", "a"), ("one", "b"), ("two", "c")):
+        csv_sink(pages(name), str(tmp_path / folder / name))
+    feed = [str(tmp_path / folder / "*") for folder in ("one", "two")]
+
+    def ingested():
+        valid, _ = jobs.ingest_pages(spark, feed, pages("a").schema, *(str(tmp_path / d) for d in ("pages", "quarantine", "ingest")))
+        return Counter(r.file_name for r in valid.collect())
+
+    assert ingested() == {"a": 20, "b": 20, "c": 20}
+    assert ingested() == {"a": 20, "b": 20, "c": 20}
+    csv_sink(pages("d"), str(tmp_path / "one" / "d"))
+    assert ingested() == {"a": 20, "b": 20, "c": 20, "d": 20}
+    assert [len([f for f in (tmp_path / "ingest" / n / "commits").iterdir() if f.name.isdigit()]) for n in ("0", "1")] == [3, 1]
+
+
 def test_retraining_reports_files_without_usable_rows(spark, tmp_path):
     feed, frame = page_feed(spark, str(tmp_path / "feed"))
     found = {r.file_name: r for r in jobs.retrain_per_file(spark, feed, frame.schema, str(tmp_path / "out"), str(tmp_path / "state")).collect()}

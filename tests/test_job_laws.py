@@ -1,10 +1,12 @@
 """Laws that jobs without a fixed answer must obey, on the smallest tables."""
 
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
+from vellum.operators import models
 from vellum.operators.neighbours import knn
 from vellum.plans import pagemap, scribe, screening
 
@@ -58,3 +60,17 @@ def test_kmeans_each_page_nearest_own_centre(spark, small):
     rows = scribe.author_kmeans_clusters(spark, small).collect()
     assert len({r["cluster"] for r in rows}) <= 12
     assert len(rows) == len({r["sample_id"] for r in rows})
+
+
+def test_fits_side_by_side_run_at_once_and_keep_their_order():
+    together = Barrier(3, timeout=20)
+    assert models.side_by_side([lambda k=k: (together.wait(), k)[1] for k in range(3)]) == [0, 1, 2]
+
+
+def test_rebalancing_policies_share_one_split(spark, small):
+    found = {(r.policy, r.model): r for r in scribe.author_rebalance_policies(spark, small).collect()}
+    train = scribe.page_train_test_split(spark, small).where("side = 'train'").count()
+    assert set(found) == {(p, m) for p in ("none", "fixed", "to_5000", "max_10x") for m in scribe.MODEL_NAMES}
+    assert all(found["none", m].train_rows == train for m in scribe.MODEL_NAMES)
+    assert all(found["to_5000", m].train_rows > train for m in scribe.MODEL_NAMES)
+    assert all(0 <= r.accuracy <= 1 and 0 <= r.weighted_f1 <= 1 for r in found.values())
